@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickguard.functions.numeric import fixed, round_half_away
-from tickguard.operators.marts import latest_first_key
+from tickguard.operators.marts import latest_first_key, outcome_sum
 from tickguard.schemas import (
     COHERENCE_TOLERANCE,
     MIN_VOLUME_HISTORY,
@@ -215,7 +215,7 @@ def snapshot_coherence(latest: DataFrame, tolerance: float = COHERENCE_TOLERANCE
     return (
         latest.where(F.col("price").isNotNull())
         .groupBy("market_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_total"))
+        .agg(F.count(F.lit(1)).alias("_n"), outcome_sum("asset_id", "price").alias("_total"))
         .where((F.col("_n") >= 2) & (F.abs(dev) > F.lit(tolerance)))
         .select(
             "market_id",

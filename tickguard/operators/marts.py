@@ -44,12 +44,23 @@ def price_minutely(events: DataFrame) -> DataFrame:
     )
 
 
+def outcome_sum(key: str, value: str):
+    """Sum of ``value`` over a market's outcomes, added in ``key`` order.
+
+    A market has a handful of outcome tokens, so the list per group is small;
+    adding in a fixed order makes the double result, and every threshold test
+    on it, independent of how rows were partitioned.
+    """
+    items = F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))))
+    return F.aggregate(items, F.lit(0.0), lambda acc, item: acc + item["v"])
+
+
 def coherence(bars: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
     """Per market and minute with 2+ ticking outcomes: do their last prices sum to one?"""
     total = F.col("_sum")
     return (
         bars.groupBy("market_id", "minute")
-        .agg(F.count(F.lit(1)).alias("n_outcomes"), F.sum("last_price").alias("_sum"))
+        .agg(F.count(F.lit(1)).alias("n_outcomes"), outcome_sum("asset_id", "last_price").alias("_sum"))
         .where(F.col("n_outcomes") >= 2)
         .select(
             "market_id",

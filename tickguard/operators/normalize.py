@@ -247,9 +247,12 @@ def _first_given(v: Column, *keys: str) -> Column:
     return out
 
 
-def _flag(v: Column, key: str) -> Column:
+def _flag(v: Column, key: str, value: bool = True) -> Column:
+    """Whether ``key`` holds the JSON boolean ``value``."""
     m = J.member(v, key)
-    return F.coalesce((J.kind(m) == "BOOLEAN") & F.try_variant_get(m, "$", "boolean"), F.lit(False))
+    return F.coalesce(
+        (J.kind(m) == "BOOLEAN") & (F.try_variant_get(m, "$", "boolean") == F.lit(value)), F.lit(False)
+    )
 
 
 def token_ids(payload: Column) -> Column:
@@ -262,7 +265,7 @@ def active_tokens(meta: DataFrame, payload_col: str = "payload") -> DataFrame:
     p = J.parse(F.col(payload_col))
     return (
         meta.select("listing_id", p.alias("_p"))
-        .where(_flag(F.col("_p"), "active") & ~_flag(F.col("_p"), "closed"))
+        .where(_flag(F.col("_p"), "active") & _flag(F.col("_p"), "closed", False))
         .select("listing_id", F.posexplode(token_ids(F.col("_p"))).alias("token_pos", "_tok"))
         .select("listing_id", F.col("token_pos").cast("int").alias("token_pos"), J.as_text(F.col("_tok")).alias("asset_id"))
     )

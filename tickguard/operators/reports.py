@@ -78,12 +78,18 @@ def agreement_rate(reconciliation: DataFrame) -> DataFrame:
 
 
 def mean_brier(calibration: DataFrame) -> DataFrame:
-    """Mean of the rounded Brier scores, summed exactly as decimals, then rounded to 4 places."""
+    """Mean of the 4-place Brier scores, taken exactly and rounded half away from zero to 4 places.
+
+    Scores are summed as whole ten-thousandths, so the mean and its rounding
+    are exact integer arithmetic: round(s / n) = (2s + n) div 2n for s >= 0.
+    """
     agg = calibration.agg(
-        F.sum(F.col("brier_score").cast("decimal(20,4)")).alias("_s"), F.count(F.lit(1)).alias("n")
+        F.sum(F.round(F.col("brier_score") * 10000, 0).cast("bigint")).alias("_units"),
+        F.count(F.lit(1)).alias("n"),
     )
-    mean = F.round(F.try_divide(F.col("_s"), F.col("n")), 4).cast("double")
-    return agg.select(mean.alias("mean_brier"), "n")
+    units = F.expr("(2 * _units + n) div (2 * n)")
+    mean = F.when(F.col("n") > 0, units / F.lit(10000.0))
+    return agg.select(mean.cast("double").alias("mean_brier"), "n")
 
 
 def worst_calibrated(calibration: DataFrame, n: int = DASHBOARD_LIMIT) -> DataFrame:

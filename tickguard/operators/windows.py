@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickguard.schemas import PRICE_RANGE_THRESHOLD, WINDOW_DURATION, WINDOW_SLIDE
@@ -57,3 +57,35 @@ def price_range_flags(stats: DataFrame, threshold: float = PRICE_RANGE_THRESHOLD
         F.lit("price_range").alias("rule"),
         F.to_date("window_start").alias("window_date"),
     )
+
+
+# Block size for running maxima over an ordered stream of records.
+RUNNING_BLOCK = 1 << 16
+
+
+def late_against_running_max(
+    rows: DataFrame, order_col: str, time_col: str, delay_seconds: int, block: int = RUNNING_BLOCK
+) -> DataFrame:
+    """Rows whose time is at or behind the running maximum of earlier rows' times minus the delay.
+
+    Rows are cut into blocks of consecutive ``order_col`` values. Within a block
+    the running maximum is a window over that block only; the maximum of all
+    earlier blocks comes from a table with one row per block. Adds
+    ``watermark`` and ``behind_seconds`` (how far the row is behind the running maximum).
+    """
+    b = F.floor(F.col(order_col) / F.lit(block)).alias("_block")
+    blocked = rows.select("*", b)
+    per_block = blocked.groupBy("_block").agg(F.max(time_col).alias("_bmax"))
+    carried = per_block.select(
+        "_block",
+        F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    seen = blocked.withColumn("_inmax", F.max(time_col).over(within)).join(carried, "_block")
+    running = F.greatest("_inmax", "_before")
+    behind = (F.unix_micros(running) - F.unix_micros(time_col)) / F.lit(1_000_000.0)
+    return (
+        seen.withColumn("watermark", running - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
+        .where(F.col(time_col) <= F.col("watermark"))
+        .select(*rows.columns, "watermark", behind.alias("behind_seconds"))
+    )

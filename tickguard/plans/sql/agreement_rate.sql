@@ -1,0 +1,4 @@
+with r as ({reconciliation})
+select count(*) filter (where reconciliation_status = 'BOTH')::double / nullif(count(*), 0) as agreement,
+       count(*)::bigint as n
+from r

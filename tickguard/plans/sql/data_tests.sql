@@ -1,0 +1,18 @@
+with st as ({stage_events}),
+bars as ({price_minutely}),
+c as ({coherence}),
+r as ({reconciliation}),
+cal as ({calibration})
+select 'not_null:stage_events.event_id' as test, (select count(*) from st where event_id is null)::bigint as failures
+union all select 'not_null:stage_events.price', (select count(*) from st where price is null)::bigint
+union all select 'accepted_range:stage_events.price', (select count(*) from st where not (price between 0 and 1))::bigint
+union all select 'accepted_values:stage_events.event_type',
+    (select count(*) from st where event_type not in ('trade', 'quote', 'book'))::bigint
+union all select 'not_null:price_minutely.last_price', (select count(*) from bars where last_price is null)::bigint
+union all select 'accepted_range:price_minutely.last_price',
+    (select count(*) from bars where not (last_price between 0 and 1))::bigint
+union all select 'not_null:coherence.is_incoherent', (select count(*) from c where is_incoherent is null)::bigint
+union all select 'accepted_values:reconciliation.reconciliation_status',
+    (select count(*) from r where reconciliation_status not in ('BOTH', 'STREAM_ONLY', 'BATCH_ONLY'))::bigint
+union all select 'accepted_range:calibration.brier_score',
+    (select count(*) from cal where not (brier_score between 0 and 1))::bigint

@@ -1,0 +1,10 @@
+with s as ({ingest_summary}),
+c as ({coherence}),
+a as ({agreement_rate})
+select 'reject_rate' as metric, reject_rate::double as value,
+       case when reject_rate < 0.02 then 'good' else 'warn' end as status from s
+union all
+select 'violations', (count(*) filter (where is_incoherent))::double,
+       case when count(*) filter (where is_incoherent) = 0 then 'good' else 'bad' end from c
+union all
+select 'agreement', agreement, case when agreement >= 0.99 then 'good' else 'warn' end from a

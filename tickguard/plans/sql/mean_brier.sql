@@ -1,0 +1,3 @@
+with c as ({calibration}),
+s as (select sum(round(brier_score * 10000))::bigint as units, count(*)::bigint as n from c)
+select case when n > 0 then ((2 * units + n) // (2 * n)) / 10000.0 end::double as mean_brier, n from s

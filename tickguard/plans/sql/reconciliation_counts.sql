@@ -1,0 +1,2 @@
+with r as ({reconciliation})
+select reconciliation_status, count(*)::bigint as n from r group by reconciliation_status

@@ -1,0 +1,3 @@
+with c as ({calibration})
+select market_id, outcome, final_price, won, brier_score from c
+order by brier_score desc, market_id, outcome nulls last, won limit 50
