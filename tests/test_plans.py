@@ -33,3 +33,15 @@ def test_retention_prunes_partitions_at_the_scan(spark, scratch):
     kept = kept_rows(zone_scan(spark, f"{scratch}/v", "lake_valid"), "event_date", F.lit(dt.date(2026, 5, 9)), 5)
     assert kept.count() == 6
     assert "PartitionFilters: [isnotnull(event_date" in plan(kept)
+
+
+def test_prune_zone_copies_kept_partitions_only(spark, scratch):
+    import datetime as dt
+
+    from tickguard.plans.reports import prune_zone
+
+    rows = [(f"e{d}", dt.date(2026, 5, d)) for d in range(1, 10)]
+    spark.createDataFrame(rows, "event_id string, event_date date").write.partitionBy("event_date").parquet(f"{scratch}/v")
+    kept = prune_zone(spark, f"{scratch}/v", "lake_valid", f"{scratch}/kept", as_of=dt.date(2026, 5, 9), days=5)
+    assert sorted(r.event_id for r in kept.collect()) == [f"e{d}" for d in range(4, 10)]
+    assert spark.read.parquet(f"{scratch}/v").count() == 9

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse(text: Column) -> Column:
@@ -41,7 +41,7 @@ def is_string(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    return F.coalesce(kind(v).rlike(_NUMBER_KINDS), F.lit(False))
+    return F.coalesce(kind(v).rlike(NUMBER_KINDS), F.lit(False))
 
 
 def as_text(v: Column) -> Column:

@@ -138,59 +138,107 @@ def _py_blank(text: Column) -> Column:
     return text.rlike(f"^{_PY_SPACE}*$")
 
 
-def _fields(v: Column) -> dict[str, Column]:
-    return {name: J.member(v, name) for name in EVENT_COLUMNS}
+NUMERIC_FIELDS = ("price", "size")
+TEXT_FIELDS = ("source", "event_type", "event_id", "event_ts", "market_id", "asset_id", "side")
 
 
-def strict_errors(value: Column) -> Column:
-    """Every contract error of one JSON record, as an array of messages in check order."""
-    v = J.parse(value)
-    x = _fields(v)
-    text = {k: J.as_text(c) for k, c in x.items()}
-    missing = {f: x[f].isNull() | F.is_variant_null(x[f]) for f in REQUIRED_FIELDS}
+def record_facts(records: DataFrame, value_col: str = "record_value", keep=("record_id",)) -> DataFrame:
+    """Parse each record once and expose, per contract field, its JSON facts as columns.
 
-    stage2 = F.array_compact(
-        F.array(*[F.when(missing[f], F.lit(f"missing required field: {f}")) for f in REQUIRED_FIELDS])
+    For each field ``f``: ``f__v`` (the value as a variant, SQL null when the key
+    is absent), ``f__kind`` (JSON kind name), ``f__text`` and ``f__num``. Also
+    ``_object`` and ``_keys`` for the record. Each fact is computed once per
+    row and the checks below only read columns, which keeps the error
+    expressions small enough for code generation.
+    """
+    parsed = records.select(*keep, J.parse(F.col(value_col)).alias("_v"))
+    members = parsed.select(
+        *keep,
+        J.keys(F.col("_v")).alias("_keys"),
+        *[J.member(F.col("_v"), f).alias(f"{f}__v") for f in EVENT_COLUMNS],
+    )
+    kinds = members.select(
+        *keep, "_keys", *[c for f in EVENT_COLUMNS for c in (f"{f}__v", J.kind(F.col(f"{f}__v")).alias(f"{f}__kind"))]
+    )
+    facts = []
+    for f in EVENT_COLUMNS:
+        x, k = F.col(f"{f}__v"), F.col(f"{f}__kind")
+        facts += [x, k]
+        if f in TEXT_FIELDS:
+            facts.append(J.as_text(x).alias(f"{f}__text"))
+        if f in NUMERIC_FIELDS:
+            # Only numbers are read as doubles: a failed cast from text is the slow path.
+            facts.append(F.when(k.rlike(J.NUMBER_KINDS), J.as_double(x)).alias(f"{f}__num"))
+    return kinds.select(*keep, F.col("_keys").isNotNull().alias("_object"), "_keys", *facts)
+
+
+def messages_where(pairs) -> Column:
+    """``array<string>`` of the messages whose condition holds, in order.
+
+    Nulls are dropped with ``array_except`` (the messages are distinct) rather
+    than ``array_compact``, a higher-order function that would take the
+    projection out of whole-stage code generation.
+    """
+    return F.array_except(
+        F.array(*[F.when(cond, F.lit(msg)) for cond, msg in pairs]), F.array(F.lit(None).cast("string"))
     )
 
+
+def _present(f: str) -> Column:
+    return F.col(f"{f}__v").isNotNull()
+
+
+def _json_null(f: str) -> Column:
+    return F.coalesce(F.col(f"{f}__kind") == "VOID", F.lit(False))
+
+
+def _str(f: str) -> Column:
+    return F.coalesce(F.col(f"{f}__kind") == "STRING", F.lit(False))
+
+
+def _num(f: str) -> Column:
+    return F.coalesce(F.col(f"{f}__kind").rlike(J.NUMBER_KINDS), F.lit(False))
+
+
+def _text_of(f: str) -> Column:
+    return F.col(f"{f}__text")
+
+
+def _num_of(f: str) -> Column:
+    return F.col(f"{f}__num")
+
+
+def strict_error_list() -> Column:
+    """Every contract error of a record, in check order, from ``record_facts`` columns."""
+    missing = {f: ~_present(f) | _json_null(f) for f in REQUIRED_FIELDS}
+    stage2 = messages_where([(missing[f], f"missing required field: {f}") for f in REQUIRED_FIELDS])
+
     def string_blank(name: str) -> Column:
-        return J.is_string(x[name]) & _py_blank(text[name])
-
-    ts_ok = J.is_string(x["event_ts"]) & F.regexp_replace(text["event_ts"], "Z", "+00:00").rlike(_ISO_DATETIME)
-    ts_ok = ts_ok & _valid_calendar_date(text["event_ts"])
-    price_num = J.is_number(x["price"])
-    price_val = J.as_double(x["price"])
-    size_given = x["size"].isNotNull() & ~F.is_variant_null(x["size"])
-    size_num = J.is_number(x["size"])
-    side_given = x["side"].isNotNull() & ~F.is_variant_null(x["side"])
+        return _str(name) & _py_blank(_text_of(name))
+
+    ts_text = _text_of("event_ts")
+    ts_ok = _str("event_ts") & F.regexp_replace(ts_text, "Z", "+00:00").rlike(_ISO_DATETIME) & _valid_calendar_date(ts_text)
+    size_given = _present("size") & ~_json_null("size")
+    side_given = _present("side") & ~_json_null("side")
     types_sorted = "[" + ", ".join(f"'{t}'" for t in sorted(EVENT_TYPES)) + "]"
     sides_sorted = "[" + ", ".join(f"'{s}'" for s in sorted(SIDES)) + "]"
 
-    stage3 = F.array_compact(
-        F.array(
-            F.when(string_blank("source"), F.lit("source is blank")),
-            F.when(
-                ~(J.is_string(x["event_type"]) & text["event_type"].isin(*EVENT_TYPES)),
-                F.lit(f"event_type not in {types_sorted}"),
-            ),
-            F.when(F.length(text["event_id"]) < MIN_EVENT_ID_LENGTH, F.lit("event_id too short")),
-            F.when(~ts_ok, F.lit("event_ts is not a valid ISO-8601 datetime")),
-            F.when(string_blank("market_id"), F.lit("market_id is blank")),
-            F.when(string_blank("asset_id"), F.lit("asset_id is blank")),
-            F.when(~price_num, F.lit("price is not numeric")).when(
-                (price_val < 0) | (price_val > 1), F.lit("price outside [0, 1]")
-            ),
-            F.when(size_given & ~size_num, F.lit("size is not numeric")).when(
-                size_given & (J.as_double(x["size"]) < 0), F.lit("size is negative")
-            ),
-            F.when(
-                side_given & ~(J.is_string(x["side"]) & text["side"].isin(*SIDES)),
-                F.lit(f"side not in {sides_sorted}"),
-            ),
-        )
-    )
+    price_bad = (_num_of("price") < 0) | (_num_of("price") > 1)
+    stage3 = messages_where([
+        (string_blank("source"), "source is blank"),
+        (~(_str("event_type") & _text_of("event_type").isin(*EVENT_TYPES)), f"event_type not in {types_sorted}"),
+        (F.length(_text_of("event_id")) < MIN_EVENT_ID_LENGTH, "event_id too short"),
+        (~ts_ok, "event_ts is not a valid ISO-8601 datetime"),
+        (string_blank("market_id"), "market_id is blank"),
+        (string_blank("asset_id"), "asset_id is blank"),
+        (~_num("price"), "price is not numeric"),
+        (_num("price") & price_bad, "price outside [0, 1]"),
+        (size_given & ~_num("size"), "size is not numeric"),
+        (size_given & _num("size") & (_num_of("size") < 0), "size is negative"),
+        (side_given & ~(_str("side") & _text_of("side").isin(*SIDES)), f"side not in {sides_sorted}"),
+    ])
     return (
-        F.when(~J.is_object(v), F.array(F.lit("record is not an object")))
+        F.when(~F.col("_object"), F.array(F.lit("record is not an object")))
         .when(F.size(stage2) > 0, stage2)
         .otherwise(stage3)
     )
@@ -199,71 +247,58 @@ def strict_errors(value: Column) -> Column:
 def strict_validate(records: DataFrame, value_col: str = "record_value", keep=("record_id",)) -> DataFrame:
     """Judge each record against the full contract: ``valid``, all ``errors`` and ``reason`` (errors joined by '; ')."""
     return (
-        records.select(*keep, strict_errors(F.col(value_col)).alias("errors"))
-        .withColumn("valid", F.size("errors") == 0)
-        .withColumn("reason", F.array_join("errors", "; "))
-        .select(*keep, "valid", "errors", "reason")
+        record_facts(records, value_col, keep)
+        .select(*keep, strict_error_list().alias("errors"))
+        .select(*keep, (F.size("errors") == 0).alias("valid"), "errors", F.array_join("errors", "; ").alias("reason"))
     )
 
 
 # Schema audit ---------------------------------------------------------------
 
-def _violation(cond: Column, field: str | None, keyword: str) -> Column:
-    return F.when(
-        cond, F.struct(F.lit(field).cast("string").alias("field"), F.lit(keyword).alias("keyword"))
-    )
+VIOLATION = "array<struct<field:string,keyword:string>>"
 
 
-def violation_list(value: Column) -> Column:
-    """Broken JSON Schema keywords of one record as ``array<struct<field, keyword>>``."""
-    v = J.parse(value)
-    x = _fields(v)
-    text = {k: J.as_text(c) for k, c in x.items()}
-    present = {k: c.isNotNull() for k, c in x.items()}
-    null = {k: J.is_json_null(c) for k, c in x.items()}
-    is_str = {k: J.is_string(c) for k, c in x.items()}
-    is_num = {k: J.is_number(c) for k, c in x.items()}
-    num = {k: J.as_double(c) for k, c in x.items()}
+def _violations_where(checks) -> Column:
+    found = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(field).cast("string").alias("field"), F.lit(kw).alias("keyword")))
+            for cond, field, kw in checks
+        ]
+    )
+    return F.array_except(found, F.array(F.lit(None).cast("struct<field:string,keyword:string>")))
+
 
-    checks = [_violation(~present[f], f, "required") for f in REQUIRED_FIELDS]
+def violation_list() -> Column:
+    """Broken JSON Schema keywords of a record as ``array<struct<field, keyword>>``, from ``record_facts`` columns."""
+    checks = [(~_present(f), f, "required") for f in REQUIRED_FIELDS]
     for f, min_len in (("source", 1), ("event_id", MIN_EVENT_ID_LENGTH), ("market_id", 1), ("asset_id", 1)):
-        checks.append(_violation(present[f] & ~is_str[f], f, "type"))
-        checks.append(_violation(is_str[f] & (F.length(text[f]) < min_len), f, "minLength"))
-    checks.append(_violation(present["event_type"] & ~is_str["event_type"], "event_type", "type"))
-    checks.append(
-        _violation(
-            present["event_type"] & ~(is_str["event_type"] & text["event_type"].isin(*EVENT_TYPES)),
-            "event_type",
-            "enum",
-        )
-    )
-    checks.append(_violation(present["event_ts"] & ~is_str["event_ts"], "event_ts", "type"))
-    rfc = text["event_ts"].rlike(_RFC3339) & _valid_calendar_date(text["event_ts"])
-    checks.append(_violation(is_str["event_ts"] & ~rfc, "event_ts", "format"))
-    checks.append(_violation(present["outcome"] & ~(is_str["outcome"] | null["outcome"]), "outcome", "type"))
-    checks.append(_violation(present["price"] & ~is_num["price"], "price", "type"))
-    checks.append(_violation(is_num["price"] & (num["price"] < 0), "price", "minimum"))
-    checks.append(_violation(is_num["price"] & (num["price"] > 1), "price", "maximum"))
-    checks.append(_violation(present["size"] & ~(is_num["size"] | null["size"]), "size", "type"))
-    checks.append(_violation(is_num["size"] & (num["size"] < 0), "size", "minimum"))
-    checks.append(_violation(present["side"] & ~(is_str["side"] | null["side"]), "side", "type"))
-    checks.append(
-        _violation(
-            present["side"] & ~(null["side"] | (is_str["side"] & text["side"].isin(*SIDES))), "side", "enum"
-        )
-    )
-    extra = F.array_except(J.keys(v), F.array(*[F.lit(c) for c in EVENT_COLUMNS]))
-    extra_rows = F.transform(
-        extra, lambda k: F.struct(k.alias("field"), F.lit("additionalProperties").alias("keyword"))
-    )
-    return F.when(~J.is_object(v), F.array(_violation(F.lit(True), None, "type"))).otherwise(
-        F.concat(F.array_compact(F.array(*checks)), extra_rows)
-    )
+        checks.append((_present(f) & ~_str(f), f, "type"))
+        checks.append((_str(f) & (F.length(_text_of(f)) < min_len), f, "minLength"))
+    ts_text = _text_of("event_ts")
+    rfc = ts_text.rlike(_RFC3339) & _valid_calendar_date(ts_text)
+    checks += [
+        (_present("event_type") & ~_str("event_type"), "event_type", "type"),
+        (_present("event_type") & ~(_str("event_type") & _text_of("event_type").isin(*EVENT_TYPES)), "event_type", "enum"),
+        (_present("event_ts") & ~_str("event_ts"), "event_ts", "type"),
+        (_str("event_ts") & ~rfc, "event_ts", "format"),
+        (_present("outcome") & ~(_str("outcome") | _json_null("outcome")), "outcome", "type"),
+        (_present("price") & ~_num("price"), "price", "type"),
+        (_num("price") & (_num_of("price") < 0), "price", "minimum"),
+        (_num("price") & (_num_of("price") > 1), "price", "maximum"),
+        (_present("size") & ~(_num("size") | _json_null("size")), "size", "type"),
+        (_num("size") & (_num_of("size") < 0), "size", "minimum"),
+        (_present("side") & ~(_str("side") | _json_null("side")), "side", "type"),
+        (_present("side") & ~(_json_null("side") | (_str("side") & _text_of("side").isin(*SIDES))), "side", "enum"),
+    ]
+    extra = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in EVENT_COLUMNS]))
+    extra_rows = F.arrays_zip(extra, F.array_repeat(F.lit("additionalProperties"), F.size(extra))).cast(VIOLATION)
+    not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("type").alias("keyword")))
+    return F.when(~F.col("_object"), not_object).otherwise(F.concat(_violations_where(checks), extra_rows))
 
 
 def contract_violations(records: DataFrame, value_col: str = "record_value", keep=("record_id",)) -> DataFrame:
     """One row per record and broken schema keyword: ``field`` (null for a non-object) and ``keyword``."""
-    return records.select(*keep, F.inline(violation_list(F.col(value_col))))
+    return record_facts(records, value_col, keep).select(*keep, F.inline(violation_list()))
 
 
 def gate_disagreements(records: DataFrame, value_col: str = "record_value", key: str = "record_id") -> DataFrame:
@@ -273,13 +308,15 @@ def gate_disagreements(records: DataFrame, value_col: str = "record_value", key:
     or shuffle is needed.
     """
     checked = reject_reason(decode_events(records, value_col, keep=(key,)))
-    errors = strict_errors(F.col("raw_json"))
-    return (
-        checked.select(key, F.col("reject_reason").alias("stream_reason"), errors.alias("errors"))
-        .where(F.col("stream_reason").isNotNull() != (F.size("errors") > 0))
-        .select(
-            key,
-            "stream_reason",
-            F.when(F.size("errors") > 0, F.array_join("errors", "; ")).alias("strict_reason"),
-        )
+    facts = record_facts(checked.select(key, "reject_reason", "raw_json"), "raw_json", keep=(key, "reject_reason"))
+    judged = facts.select(key, F.col("reject_reason").alias("stream_reason"), strict_error_list().alias("errors"))
+    row = F.struct(
+        F.col(key).alias(key),
+        F.col("stream_reason"),
+        F.when(F.size("errors") > 0, F.array_join("errors", "; ")).alias("strict_reason"),
     )
+    # A generator rather than a filter: Catalyst would push a filter below the
+    # projections and evaluate both checks a second time inside it.
+    disagree = F.col("stream_reason").isNotNull() != (F.size("errors") > 0)
+    one = F.array(row)
+    return judged.select(F.inline(F.when(disagree, one).otherwise(F.slice(one, 1, 0))))

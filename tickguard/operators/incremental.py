@@ -61,6 +61,7 @@ class DatedVersions:
         self._stored = T.StructType(list(schema.fields) + [
             T.StructField(date_col, T.DateType()), T.StructField("version", T.LongType())
         ])
+        self._next: int | None = None
 
     def _all(self) -> DataFrame:
         return read_zone(self.spark, self.path, self._stored)
@@ -75,8 +76,12 @@ class DatedVersions:
         )
 
     def next_version(self) -> int:
-        top = self._all().agg(F.max("version").alias("v")).first()["v"]
-        return 0 if top is None else int(top) + 1
+        """The next version number; the stored maximum is read once, then counted on (one writer)."""
+        if self._next is None:
+            top = self._all().agg(F.max("version").alias("v")).first()["v"]
+            self._next = 0 if top is None else int(top) + 1
+        version, self._next = self._next, self._next + 1
+        return version
 
     def write_dates(self, rows: DataFrame) -> None:
         """Store ``rows`` (carrying ``date_col``) as a new version of the dates they cover."""
@@ -129,19 +134,22 @@ class IncrementalMarts:
     def _partials(self) -> DataFrame:
         return read_zone(self.spark, self.partials_path, PARTIAL_SCHEMA)
 
-    def applied(self, batch_id: str) -> bool:
-        return bool(self._partials().where(F.col("batch_id") == batch_id).limit(1).collect())
+    def batch_dates(self, batch_id: str) -> list:
+        """Dates of the partials stored for ``batch_id``; empty when the batch was never applied."""
+        stored = self._partials().where(F.col("batch_id") == batch_id).select("bar_date").distinct()
+        return [r["bar_date"] for r in stored.collect()]
 
     def apply(self, events: DataFrame, batch_id: str) -> None:
         """Apply one landed batch: store its partials once, then upsert the bars and market minutes it touched."""
-        if not self.applied(batch_id):
+        dates = self.batch_dates(batch_id)
+        if not dates:
             partial_bars(events, batch_id).write.mode("append").partitionBy("bar_date", "batch_id").parquet(
                 self.partials_path
             )
-        touched = self._partials().where(F.col("batch_id") == batch_id).select(*BAR_KEYS, "bar_date").distinct()
-        dates = [r["bar_date"] for r in touched.select("bar_date").distinct().collect()]
+            dates = self.batch_dates(batch_id)
         if not dates:
             return
+        touched = self._partials().where(F.col("batch_id") == batch_id).select(*BAR_KEYS, "bar_date").distinct()
         date_filter = F.col("bar_date").isin(dates)
 
         # Bars of the touched dates: stored bars outside the batch's keys, plus recomputed ones.

@@ -25,33 +25,11 @@ _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _MIN_MILLIS = -62_135_596_800_000
 _MAX_MILLIS = 253_402_300_799_999
 
-EVENT_STRUCT = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("event_ts", T.StringType()),
-        T.StructField("market_id", T.StringType()),
-        T.StructField("asset_id", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("size", T.DoubleType()),
-        T.StructField("side", T.StringType()),
-    ]
-)
-
-
 def to_number(text: Column) -> Column:
     """Decimal text as a double; null for anything else (empty, 'abc', missing)."""
     return F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
 
 
-def event_id(*parts: Column) -> Column:
-    """First 16 hex digits of the SHA-1 of the raw parts joined by '|'; a missing part is 'None'."""
-    joined = F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("None")) for p in parts])
-    return F.substring(F.sha1(joined), 1, 16)
-
-
 def event_time_text(raw_ts: Column, ingest_ts: Column) -> Column:
     """Event time text from a venue timestamp.
 
@@ -93,101 +71,108 @@ def _text(v: Column, key: str) -> Column:
     return J.as_text(J.member(v, key))
 
 
-def _side(v: Column, key: str = "side") -> Column:
-    return F.nullif(F.lower(_text(v, key)), F.lit(""))
-
-
-def _event(
-    event_type: str, eid: Column, ts: Column, market: Column, asset: Column, outcome: Column,
-    price: Column, size: Column, side: Column,
-) -> Column:
-    return F.struct(
-        F.lit(WS_SOURCE).alias("source"),
-        F.lit(event_type).alias("event_type"),
-        eid.alias("event_id"),
-        ts.alias("event_ts"),
-        market.alias("market_id"),
-        asset.alias("asset_id"),
-        outcome.alias("outcome"),
-        price.alias("price"),
-        size.alias("size"),
-        side.alias("side"),
-    )
+KIND_TO_TYPE = {"last_trade_price": "trade", "price_change": "quote", "book": "book"}
 
 
-def message_events(msg: Column, ingest_ts: Column) -> Column:
-    """The canonical events of one message as ``array<event>``; empty for unknown kinds.
+def with_events(messages: DataFrame, ingest_col: str = "received_at") -> DataFrame:
+    """Add per-message facts: ``msg_kind``, ``event_ts`` text, market, the event sources and their count.
 
-    * ``last_trade_price``: one trade.
-    * ``price_change``: one quote per element of ``price_changes``, or of
-      ``changes`` when ``price_changes`` is absent; market and time come from the
-      message, the rest from the element.
-    * ``book``: one book event priced at the first level of ``bids``, or of
-      ``buys`` when ``bids`` is missing or empty; size and side are null.
+    ``_items`` holds one variant per event the message gives: the message itself
+    for ``last_trade_price`` and ``book``; each element of ``price_changes``, or
+    of ``changes`` when ``price_changes`` is absent, for ``price_change``;
+    nothing for any other message. Facts are computed in stages, each once per
+    message, so every later step only reads columns.
     """
-    kind = F.when(J.is_object(msg), _text(msg, "event_type"))
-    raw_ts = _text(msg, "timestamp")
-    ts = event_time_text(raw_ts, ingest_ts)
-    market = F.coalesce(F.nullif(_text(msg, "market"), F.lit("")), _text(msg, "condition_id"))
-    asset = _text(msg, "asset_id")
-
-    trade = _event(
-        "trade",
-        event_id(asset, raw_ts, _text(msg, "price"), _text(msg, "size")),
-        ts, market, asset, _text(msg, "outcome"),
-        to_number(_text(msg, "price")), to_number(_text(msg, "size")), _side(msg),
-    )
-
-    pc = J.member(msg, "price_changes")
-    changes = J.elements(F.when(pc.isNotNull(), pc).otherwise(J.member(msg, "changes")))
-    quotes = F.transform(
-        changes,
-        lambda ch: _event(
-            "quote",
-            event_id(_text(ch, "asset_id"), raw_ts, _text(ch, "price")),
-            ts, market, _text(ch, "asset_id"), _text(ch, "outcome"),
-            to_number(_text(ch, "price")), to_number(_text(ch, "size")), _side(ch),
-        ),
-    )
-
-    bids = J.elements(J.member(msg, "bids"))
-    levels = F.when(F.size(bids) > 0, bids).otherwise(J.elements(J.member(msg, "buys")))
-    best = F.get(levels, 0)
-    book = _event(
-        "book",
-        event_id(asset, raw_ts, F.lit("book")),
-        ts, market, asset, _text(msg, "outcome"),
-        to_number(_text(best, "price")), F.lit(None).cast("double"), F.lit(None).cast("string"),
+    msg = F.col("msg")
+    first = messages.select(
+        "*",
+        F.when(J.is_object(msg), _text(msg, "event_type")).alias("msg_kind"),
+        _text(msg, "timestamp").alias("_raw_ts"),
+        F.coalesce(F.nullif(_text(msg, "market"), F.lit("")), _text(msg, "condition_id")).alias("_market"),
+        J.member(msg, "price_changes").alias("_pc"),
+        J.member(msg, "changes").alias("_ch"),
+        J.elements(J.member(msg, "bids")).alias("_bids"),
+        J.elements(J.member(msg, "buys")).alias("_buys"),
     )
-
-    none = F.array().cast(T.ArrayType(EVENT_STRUCT))
-    return (
-        F.when(kind == "last_trade_price", F.array(trade))
-        .when(kind == "price_change", F.coalesce(quotes, none))
-        .when(kind == "book", F.array(book))
+    kind = F.col("msg_kind")
+    none = F.array().cast("array<variant>")
+    changes = J.elements(F.when(F.col("_pc").isNotNull(), F.col("_pc")).otherwise(F.col("_ch")))
+    items = (
+        F.when(kind.isin("last_trade_price", "book"), F.array(msg))
+        .when(kind == "price_change", F.coalesce(changes, none))
         .otherwise(none)
     )
-
-
-def with_events(messages: DataFrame, ingest_col: str = "received_at") -> DataFrame:
-    """Add ``events`` (array of canonical events) and ``msg_kind`` to split messages."""
-    return messages.withColumn("events", message_events(F.col("msg"), F.col(ingest_col))).withColumn(
-        "msg_kind", F.when(J.is_object(F.col("msg")), _text(F.col("msg"), "event_type"))
+    levels = F.when(F.size("_bids") > 0, F.col("_bids")).otherwise(F.col("_buys"))
+    second = first.select(
+        *messages.columns,
+        "msg_kind",
+        "_raw_ts",
+        "_market",
+        event_time_text(F.col("_raw_ts"), F.col(ingest_col)).alias("event_ts"),
+        F.when(kind == "book", _text(F.get(levels, 0), "price")).alias("_book_price"),
+        items.alias("_items"),
     )
+    return second.withColumn("n_events", F.size("_items"))
 
 
 def normalize_messages(messages: DataFrame, keep=("frame_id", "msg_pos")) -> DataFrame:
-    """One row per canonical event, numbered within its message by ``ev_pos``."""
-    evented = messages if "events" in messages.columns else with_events(messages)
-    return evented.select(*keep, F.posexplode("events").alias("ev_pos", "ev")).select(
-        *keep, F.col("ev_pos").cast("int").alias("ev_pos"), *[F.col(f"ev.{c}").alias(c) for c in EVENT_COLUMNS]
+    """One row per canonical event, numbered within its message by ``ev_pos``.
+
+    ``posexplode_outer`` followed by a filter on its output keeps Spark from
+    inferring a filter that would evaluate the item list a second time.
+    """
+    facts = messages if "_items" in messages.columns else with_events(messages)
+    exploded = facts.select(
+        *keep, "msg_kind", "_raw_ts", "_market", "event_ts", "_book_price",
+        F.posexplode_outer("_items").alias("ev_pos", "_it"),
+    ).where(F.col("_it").isNotNull())
+    it = F.col("_it")
+    fields = exploded.select(
+        *keep, "msg_kind", "_raw_ts", "_market", "event_ts", "_book_price", "ev_pos",
+        _text(it, "asset_id").alias("_asset"),
+        _text(it, "outcome").alias("_outcome"),
+        _text(it, "price").alias("_price"),
+        _text(it, "size").alias("_size"),
+        _text(it, "side").alias("_side"),
+    )
+    kind = F.col("msg_kind")
+    book = kind == "book"
+    etype = F.when(kind == "last_trade_price", "trade").when(kind == "price_change", "quote").otherwise("book")
+    third_part = F.when(book, F.lit("book")).otherwise(F.col("_price"))
+    size_part = F.when(kind == "last_trade_price", F.coalesce(F.col("_size"), F.lit("None")))
+    eid = F.substring(
+        F.sha1(
+            F.concat_ws(
+                "|",
+                F.coalesce(F.col("_asset"), F.lit("None")),
+                F.coalesce(F.col("_raw_ts"), F.lit("None")),
+                F.coalesce(third_part, F.lit("None")),
+                size_part,
+            )
+        ),
+        1,
+        16,
+    )
+    return fields.select(
+        *keep,
+        F.col("ev_pos").cast("int").alias("ev_pos"),
+        F.lit(WS_SOURCE).alias("source"),
+        etype.alias("event_type"),
+        eid.alias("event_id"),
+        "event_ts",
+        F.col("_market").alias("market_id"),
+        F.col("_asset").alias("asset_id"),
+        F.col("_outcome").alias("outcome"),
+        to_number(F.when(book, F.col("_book_price")).otherwise(F.col("_price"))).alias("price"),
+        F.when(~book, to_number(F.col("_size"))).alias("size"),
+        F.when(~book, F.nullif(F.lower(F.col("_side")), F.lit(""))).alias("side"),
     )
 
 
 def event_times(messages: DataFrame, keep=("frame_id", "msg_pos")) -> DataFrame:
     """The event time text of each message that gives events."""
-    evented = messages if "events" in messages.columns else with_events(messages)
-    return evented.where(F.size("events") > 0).select(*keep, F.col("events")[0]["event_ts"].alias("event_ts"))
+    facts = messages if "_items" in messages.columns else with_events(messages)
+    return facts.where(F.col("n_events") > 0).select(*keep, "event_ts")
 
 
 def ingest_dead_letters(frames: DataFrame, text_col: str = "raw", keep=("frame_id",)) -> DataFrame:
@@ -205,7 +190,7 @@ def ingest_dead_letters(frames: DataFrame, text_col: str = "raw", keep=("frame_i
         F.lit("non-json frame").alias("reject_reason"),
     )
     msgs = with_events(split_frames(frames, text_col, keep=keep_all))
-    unknown = msgs.where(F.size("events") == 0).select(
+    unknown = msgs.where(F.col("n_events") == 0).select(
         *keep,
         "msg_pos",
         F.col("message").alias("raw"),

@@ -57,9 +57,10 @@ def frames_to_lake(spark: SparkSession, base: str) -> DataFrame:
     """
     run = run_folder(spark, "frames-to-lake")
     frames = lake(spark, base).frames
-    checked = contract.reject_reason(
-        contract.decode_events(ingest.feed_records(frames), keep=())
-    )
+    # Normalise once: the records are written, then both zones are cut from that table.
+    append_table(ingest.feed_records(frames), f"{run}/records")
+    records = read_zone(spark, f"{run}/records", RECORD_SCHEMA)
+    checked = contract.reject_reason(contract.decode_events(records, keep=()))
     append_table(contract.valid_events(checked), f"{run}/valid", "event_date")
     append_table(contract.dead_letters(checked), f"{run}/dlq", "rejected_date")
     append_table(ingest.dead_letter_records(frames), f"{run}/ingest_dlq")

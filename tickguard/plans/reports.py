@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tickguard.operators import marts, normalize, quality, reports
 from tickguard.operators.contract import stage_events
 from tickguard.plans.common import bars, lake, resolutions
+from tickguard.schemas import RETENTION_DAYS, ZONE_PARTITION
+from tickguard.session import use_utc
+from tickguard.sources.lake import zone_scan
+from tickguard.sources.sinks import append_table
 
 
 def live_health(spark: SparkSession, base: str) -> DataFrame:
@@ -101,3 +105,18 @@ def retention(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 def total_reject_rate(spark: SparkSession, base: str) -> DataFrame:
     tables = lake(spark, base)
     return reports.total_reject_rate(normalize.ingest_dead_letters(tables.frames), tables.dlq, tables.valid)
+
+
+def prune_zone(
+    spark: SparkSession, zone_path: str, zone: str, out: str, as_of=None, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Write the partitions of a date-partitioned zone that retention keeps to a new folder ``out``.
+
+    The date filter prunes expired partitions at the scan. Nothing is deleted:
+    the pruned copy replaces the zone once a deployment points its readers at it.
+    """
+    use_utc(spark)
+    date_col = ZONE_PARTITION[zone]
+    day = F.current_date() if as_of is None else F.lit(as_of)
+    append_table(reports.kept_rows(zone_scan(spark, zone_path, zone), date_col, day, days), out, date_col)
+    return zone_scan(spark, out, zone)
