@@ -84,3 +84,24 @@ def test_restart_gives_the_same_zones_as_one_run(spark, data_dir, scratch):
     batch = windows.price_range_flags(windows.sliding_window_stats(valid)).where(F.col("window_end") <= F.lit(horizon))
     stream_flags = sorted(map(tuple, zone(spark, one, "flagged", FLAGGED_SCHEMA).collect()))
     assert stream_flags == sorted(map(tuple, batch.select(*FLAGGED_SCHEMA.fieldNames()).collect()))
+
+
+def test_watermark_drops_are_reported_and_bounded_by_late_records(spark, data_dir, scratch):
+    from tickguard.operators.windows import late_against_running_max
+
+    topic = spark.read.parquet(f"{data_dir}/sf0.01/event_topic.parquet")
+    land_in_order(topic, "record_id", f"{scratch}/replay", 6)
+    layout = jobs.LakeLayout(f"{scratch}/lake", f"{scratch}/ck")
+    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA)
+    q = jobs.start_flagged_sink(source, layout.zone("flagged"), layout.checkpoint("flagged"), jobs.REPLAY_TRIGGER)
+    jobs.await_all(spark, [q])
+    report = jobs.watermark_report(q)
+    assert report["input_rows"] == topic.count()
+
+    checked = contract.reject_reason(contract.decode_events(topic, keep=("record_id",)))
+    valid = checked.where(F.col("reject_reason").isNull()).select("record_id", *contract.EVENT_COLUMNS)
+    late = late_against_running_max(valid, "record_id", "event_ts", 120).count()
+    # A micro-batch raises the watermark only between batches, so it drops at most the per-record count;
+    # each dropped row feeds two windows.
+    assert 0 <= report["rows_dropped_by_watermark"] <= 2 * late
+    assert late > 0

@@ -118,3 +118,19 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def watermark_report(query: StreamingQuery) -> dict[str, int | str | None]:
+    """Rows a windowed query took in and rows its watermark dropped, over the progress it still keeps.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgresses`` reports
+    (100 by default); a long-running query should be sampled at least that often.
+    """
+    inputs = dropped = 0
+    watermark = None
+    for progress in query.recentProgress:
+        inputs += int(progress.get("numInputRows", 0) or 0)
+        for op in progress.get("stateOperators", []) or []:
+            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        watermark = (progress.get("eventTime") or {}).get("watermark", watermark)
+    return {"input_rows": inputs, "rows_dropped_by_watermark": dropped, "watermark": watermark}
