@@ -60,3 +60,22 @@ def test_empty_lake(spark):
     bars = marts.price_minutely(empty_valid)
     assert bars.count() == 0 and marts.coherence(bars).count() == 0
     assert [tuple(r) for r in reports.mean_brier(spark.createDataFrame([], "brier_score double")).collect()] == [(None, 0)]
+
+
+def test_minute_windows_only_removes_boundary_disagreement(spark):
+    rows = [ev("a", 50, 0.50, market="m"), ev("a", 70, 0.70, market="m")]
+    events = valid(spark, rows)
+    flags = windows.price_range_flags(windows.sliding_window_stats(events)).select(*FLAGGED_SCHEMA.fieldNames())
+    rec = marts.reconciliation(flags, marts.price_minutely(events), minute_windows_only=True).collect()
+    assert rec == []
+
+
+def test_file_freshness_uses_file_times(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/t")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=1)
+    [row] = reports.file_freshness({"t": spark.read.parquet(f"{scratch}/t")}, F.lit(now)).collect()
+    assert row.table_name == "t" and row.stale is True and 3000 < row.age_seconds < 4000

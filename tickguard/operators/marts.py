@@ -137,13 +137,20 @@ def _full_match(stream: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def reconciliation(flagged: DataFrame, bars: DataFrame, threshold: float = PRICE_RANGE_THRESHOLD) -> DataFrame:
+def reconciliation(
+    flagged: DataFrame, bars: DataFrame, threshold: float = PRICE_RANGE_THRESHOLD, minute_windows_only: bool = False
+) -> DataFrame:
     """Stream flags against batch bars per asset and minute: BOTH, STREAM_ONLY or BATCH_ONLY.
 
     Stream pairs are distinct (asset, minute of window start); batch entries are
     bars whose range reaches ``threshold``, one per bar, so an asset flagged in
-    two markets in one minute gives two rows.
+    two markets in one minute gives two rows. A sliding window that starts on
+    the half minute spans two bars, so a swing across a minute boundary is
+    ``STREAM_ONLY`` without any late data; ``minute_windows_only`` keeps only
+    windows that start on the minute, which line up with one bar each.
     """
+    if minute_windows_only:
+        flagged = flagged.where(F.second("window_start") == 0)
     stream = flagged.select("asset_id", F.date_trunc("minute", "window_start").alias("minute")).distinct()
     batch = bars.where(F.col("price_range") >= F.lit(threshold)).select("asset_id", "minute")
     return _full_match(stream, batch, ["asset_id", "minute"]).withColumn(

@@ -145,6 +145,15 @@ def freshness(tables: dict[str, tuple[DataFrame, str]], now: Column, max_age: fl
     )
 
 
+def file_freshness(tables: dict[str, DataFrame], now: Column, max_age: float = STALE_AFTER_SECONDS) -> DataFrame:
+    """Staleness by the newest file modification time of each table's files, as a file-age probe does."""
+    return freshness(
+        {name: (df.select(F.col("_metadata.file_modification_time").alias("_mtime")), "_mtime") for name, df in tables.items()},
+        now,
+        max_age,
+    )
+
+
 def retention(zones: dict[str, tuple[DataFrame, str]], as_of: Column, days: int = RETENTION_DAYS) -> DataFrame:
     """Per zone and partition date: row count and whether the partition has expired at ``as_of``."""
     parts = [

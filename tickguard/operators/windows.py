@@ -60,7 +60,7 @@ def price_range_flags(stats: DataFrame, threshold: float = PRICE_RANGE_THRESHOLD
 
 
 # Block size for running maxima over an ordered stream of records.
-RUNNING_BLOCK = 1 << 16
+RUNNING_BLOCK = 1 << 20
 
 
 def late_against_running_max(
