@@ -35,14 +35,20 @@ PRICE_OUTSIDE = "price outside [0,1]"
 NEGATIVE_SIZE = "negative size"
 
 
+# Event times on the topic: ISO-8601 date-times with a UTC offset or Z, 1-6 fraction digits.
+EVENT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+
 def decode_events(records: DataFrame, value_col: str = "record_value", keep=("record_id",)) -> DataFrame:
     """Parse each record's JSON text into the ten canonical fields, keeping the text as ``raw_json``.
 
     Parsing is permissive: a field that is absent, null or of the wrong kind is
     null while the others still count; text that is not a JSON object gives ten
-    nulls. A JSON integer ``event_ts`` reads as epoch seconds.
+    nulls. ``event_ts`` must be an ISO date-time with an offset (a date alone
+    or a time without offset reads as null); a JSON integer reads as epoch
+    seconds.
     """
-    parsed = F.from_json(F.col(value_col), EVENT_SCHEMA)
+    parsed = F.from_json(F.col(value_col), EVENT_SCHEMA, {"timestampFormat": EVENT_TS_FORMAT})
     return records.select(
         *keep, F.col(value_col).alias("raw_json"), parsed.alias("_event")
     ).select(*keep, "raw_json", *[F.col(f"_event.{c}").alias(c) for c in EVENT_COLUMNS])
