@@ -28,8 +28,8 @@ def test_batch_cycle_is_repeatable_and_publishes_when_clean(spark, data_dir, scr
 
 def test_feed_stream_restart_loses_and_repeats_nothing(spark, data_dir, scratch):
     frames = spark.read.parquet(f"{data_dir}/sf0.01/ws_frames.parquet")
-    land_in_order(frames, "frame_id", f"{scratch}/replay", 4)
-    source = replay_source(spark, f"{scratch}/replay", FRAMES_SCHEMA)
+    per_batch = land_in_order(frames, "frame_id", f"{scratch}/replay", 4)
+    source = replay_source(spark, f"{scratch}/replay", FRAMES_SCHEMA, per_batch)
     topic, dlq, ck = f"{scratch}/topic", f"{scratch}/dlq", f"{scratch}/ck"
     # Stop after one micro-batch, then resume from the checkpoints.
     await_all(spark, ingest.start_feed(source, topic, dlq, ck, {"once": True}))

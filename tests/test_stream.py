@@ -60,11 +60,11 @@ def test_closed_windows_late_rows_and_restart(spark, scratch):
 
 def test_restart_gives_the_same_zones_as_one_run(spark, data_dir, scratch):
     topic = spark.read.parquet(f"{data_dir}/sf0.001/event_topic.parquet")
-    land_in_order(topic, "record_id", f"{scratch}/replay", 3)
+    per_batch = land_in_order(topic, "record_id", f"{scratch}/replay", 3)
     one = run(spark, f"{scratch}/replay", f"{scratch}/one")
 
     layout = jobs.LakeLayout(f"{scratch}/two/lake", f"{scratch}/two/ck")
-    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA)
+    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA, per_batch)
     q = jobs.start_valid_sink(source, layout.zone("valid"), layout.checkpoint("valid"), {"once": True})
     q.awaitTermination()
     jobs.await_all(spark, jobs.start_topic_to_lake(source, layout, jobs.REPLAY_TRIGGER))
@@ -90,9 +90,9 @@ def test_watermark_drops_are_reported_and_bounded_by_late_records(spark, data_di
     from tickguard.operators.windows import late_against_running_max
 
     topic = spark.read.parquet(f"{data_dir}/sf0.01/event_topic.parquet")
-    land_in_order(topic, "record_id", f"{scratch}/replay", 6)
+    per_batch = land_in_order(topic, "record_id", f"{scratch}/replay", 6)
     layout = jobs.LakeLayout(f"{scratch}/lake", f"{scratch}/ck")
-    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA)
+    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA, per_batch)
     q = jobs.start_flagged_sink(source, layout.zone("flagged"), layout.checkpoint("flagged"), jobs.REPLAY_TRIGGER)
     jobs.await_all(spark, [q])
     report = jobs.watermark_report(q)
@@ -105,3 +105,25 @@ def test_watermark_drops_are_reported_and_bounded_by_late_records(spark, data_di
     # each dropped row feeds two windows.
     assert 0 <= report["rows_dropped_by_watermark"] <= 2 * late
     assert late > 0
+
+
+def test_flags_with_rocksdb_state_match_the_default_store(spark, data_dir, scratch):
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/event_topic.parquet")
+    per_batch = land_in_order(topic, "record_id", f"{scratch}/replay", 2)
+    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA, per_batch)
+    default = jobs.start_flagged_sink(source, f"{scratch}/a", f"{scratch}/ck-a", jobs.REPLAY_TRIGGER)
+    jobs.await_all(spark, [default])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    jobs.use_rocksdb_state(spark)
+    try:
+        rocks = jobs.start_flagged_sink(source, f"{scratch}/b", f"{scratch}/ck-b", jobs.REPLAY_TRIGGER)
+        jobs.await_all(spark, [rocks])
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    a = sorted(map(tuple, read_zone(spark, f"{scratch}/a", FLAGGED_SCHEMA).collect()))
+    b = sorted(map(tuple, read_zone(spark, f"{scratch}/b", FLAGGED_SCHEMA).collect()))
+    assert a == b

@@ -25,8 +25,9 @@ from tickguard.schemas import (
 )
 
 _MICROS = 1_000_000
-# Default time bucket that spreads one asset's ticks over many window partitions.
-DEFAULT_BUCKET_SECONDS = 3600
+# Default time bucket that spreads one asset's ticks over many window partitions;
+# a bucket re-reads the last window of the one before it (here 10%).
+DEFAULT_BUCKET_SECONDS = 600
 
 
 def _range_detail(rng: Column, window_seconds: int) -> Column:

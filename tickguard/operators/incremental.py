@@ -67,13 +67,15 @@ class DatedVersions:
         return read_zone(self.spark, self.path, self._stored)
 
     def current(self) -> DataFrame:
+        """The newest version of every date.
+
+        The newest-version table has one row per stored date, so it is
+        broadcast; joining on both partition columns lets dynamic partition
+        pruning skip the files of older versions.
+        """
         stored = self._all()
-        newest = stored.groupBy(self.date_col).agg(F.max("version").alias("_newest"))
-        return (
-            stored.join(F.broadcast(newest), self.date_col)
-            .where(F.col("version") == F.col("_newest"))
-            .select(*self.schema.fieldNames())
-        )
+        newest = stored.groupBy(self.date_col).agg(F.max("version").alias("version"))
+        return stored.join(F.broadcast(newest), [self.date_col, "version"]).select(*self.schema.fieldNames())
 
     def next_version(self) -> int:
         """The next version number; the stored maximum is read once, then counted on (one writer)."""

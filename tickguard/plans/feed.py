@@ -43,8 +43,8 @@ def feed_to_topic(spark: SparkSession, base: str) -> DataFrame:
     Returns the records written to the topic output.
     """
     run = run_folder(spark, "feed-to-topic")
-    land_in_order(lake(spark, base).frames, "frame_id", f"{run}/replay", REPLAY_CHUNKS)
-    frames = replay_source(spark, f"{run}/replay", FRAMES_SCHEMA)
+    per_batch = land_in_order(lake(spark, base).frames, "frame_id", f"{run}/replay", REPLAY_CHUNKS)
+    frames = replay_source(spark, f"{run}/replay", FRAMES_SCHEMA, per_batch)
     await_all(spark, ingest.start_feed(frames, f"{run}/topic", f"{run}/ingest_dlq", f"{run}/checkpoints", REPLAY_TRIGGER))
     return read_zone(spark, f"{run}/topic", RECORD_SCHEMA)
 

@@ -24,8 +24,8 @@ REPLAY_CHUNKS = 4
 
 
 def _replayed_topic(spark: SparkSession, base: str, run: str) -> DataFrame:
-    land_in_order(lake(spark, base).topic, "record_id", f"{run}/replay", REPLAY_CHUNKS)
-    return replay_source(spark, f"{run}/replay", TOPIC_SCHEMA)
+    per_batch = land_in_order(lake(spark, base).topic, "record_id", f"{run}/replay", REPLAY_CHUNKS)
+    return replay_source(spark, f"{run}/replay", TOPIC_SCHEMA, per_batch)
 
 
 def _run(spark: SparkSession, base: str, zones: tuple[str, ...]) -> jobs.LakeLayout:

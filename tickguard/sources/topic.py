@@ -54,20 +54,25 @@ def replay_source(
     return reader.parquet(path)
 
 
-def land_in_order(table: DataFrame, order_col: str, out: str, chunks: int = 4) -> str:
-    """Write ``table`` as ``chunks`` files of consecutive ``order_col`` ranges, one after the other.
+def land_in_order(table: DataFrame, order_col: str, out: str, chunks: int = 4) -> int:
+    """Write ``table`` as ``chunks`` folders of consecutive ``order_col`` ranges, one range after the other.
 
-    A file stream source reads files by modification time, so writing the
-    ranges in sequence lets a replay see rows in ``order_col`` order, one range
-    per micro-batch. Only the range bounds reach the driver.
+    A file stream source takes files oldest first, so writing the ranges in
+    sequence lets a replay see them in ``order_col`` order. Each range is
+    written in parallel; returns the largest number of files in one range, the
+    ``files_per_batch`` that makes one range one micro-batch. Only the range
+    bounds reach the driver.
     """
     bounds = table.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds["lo"] is None:
-        table.limit(0).coalesce(1).write.mode("errorifexists").parquet(f"{out}/part=0")
-        return out
+        table.limit(0).write.mode("errorifexists").parquet(f"{out}/chunk=00000")
+        return 1
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, -(-(hi - lo + 1) // chunks))
+    widest = 1
     for i, start in enumerate(range(lo, hi + 1, step)):
+        folder = f"{out}/chunk={i:05d}"
         part = table.where((F.col(order_col) >= start) & (F.col(order_col) < start + step))
-        part.coalesce(1).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(f"{out}/chunk={i:05d}")
-    return out
+        part.sortWithinPartitions(order_col).write.mode("errorifexists").parquet(folder)
+        widest = max(widest, len(table.sparkSession.read.parquet(folder).inputFiles()))
+    return widest

@@ -41,7 +41,7 @@ def window_flags(
     )
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, partition_col: str, trigger: dict, name: str) -> StreamingQuery:
+def _start(df: DataFrame, path: str, checkpoint: str, partition_col: str, trigger: dict) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .option("path", path)
@@ -49,19 +49,30 @@ def _start(df: DataFrame, path: str, checkpoint: str, partition_col: str, trigge
         .partitionBy(partition_col)
         .outputMode("append")
         .trigger(**trigger)
-        .queryName(name)
         .start()
     )
 
 
 def start_valid_sink(records: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    return _start(contract.valid_events(gated(records)), path, checkpoint, "event_date", trigger, "valid")
+    return _start(contract.valid_events(gated(records)), path, checkpoint, "event_date", trigger)
 
 
 def start_dlq_sink(
     records: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, clock: Column | None = None
 ) -> StreamingQuery:
-    return _start(contract.dead_letters(gated(records), clock), path, checkpoint, "rejected_date", trigger, "dlq")
+    return _start(contract.dead_letters(gated(records), clock), path, checkpoint, "rejected_date", trigger)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB (off-heap, spills to disk) for feeds with many assets.
+
+    Applies to queries started afterwards with a new checkpoint; a checkpoint
+    keeps the provider it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
 def start_flagged_sink(
@@ -73,7 +84,7 @@ def start_flagged_sink(
     watermark: str = WATERMARK_DELAY,
 ) -> StreamingQuery:
     flags = window_flags(contract.valid_events(gated(records)), threshold, watermark)
-    return _start(flags, path, checkpoint, "window_date", trigger, "flagged")
+    return _start(flags, path, checkpoint, "window_date", trigger)
 
 
 @dataclass(frozen=True)
