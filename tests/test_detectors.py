@@ -27,9 +27,9 @@ def test_trailing_range_window_edges_and_buckets(spark):
     rows = [ev("a", 3590, 0.10), ev("a", 3650, 0.40), ev("b", 3589.999, 0.10), ev("b", 3650, 0.40)]
     got = {(r.asset_id, r.event_ts) for r in detectors.trailing_price_range(valid(spark, rows)).collect()}
     assert got == {("a", T0 + dt.timedelta(seconds=3650))}
-    for bucket in (61, 600, 3600):
-        same = detectors.trailing_price_range(valid(spark, rows), bucket_seconds=bucket).collect()
-        assert {(r.asset_id, r.event_ts) for r in same} == got
+    for granule, bucket in ((1, 61), (1, 600), (5, 13), (60, 2), (20, 3)):
+        same = detectors.trailing_price_range(valid(spark, rows), granule_seconds=granule, bucket_granules=bucket)
+        assert {(r.asset_id, r.event_ts) for r in same.collect()} == got
 
 
 def test_range_at_instant_counts_later_rows(spark):
@@ -81,3 +81,31 @@ def test_latest_price_ties(spark):
     rows = [ev("a", 0, 0.3, event_id="aaaaaa"), ev("a", 0, 0.2, event_id="bbbbbb"), ev("a", -5, 0.9)]
     [r] = detectors.latest_prices(valid(spark, rows)).collect()
     assert r.price == 0.3
+
+
+def test_trailing_range_matches_a_brute_force_scan(spark, data_dir):
+    import collections
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for k in range(600):
+        asset = rng.choice(["a", "b", "c"])
+        # Made-up ticks: clustered times with repeats, so windows hold many rows and shared instants.
+        sec = rng.choice([0, 0.5, 1, 59, 59.999, 60, 60.001, 61, 119, 120, 121]) + rng.randrange(0, 400) * 0.25
+        rows.append(ev(asset, sec, round(rng.random(), 2), event_id=f"e{k:04d}"))
+    rows += rows[:40]
+    df = valid(spark, rows)
+    want = collections.Counter()
+    for r in rows:
+        t = r[3]
+        prices = [q[7] for q in rows if q[5] == r[5] and t - dt.timedelta(seconds=60) <= q[3] <= t]
+        spread = max(prices) - min(prices)
+        if len(prices) >= 2 and spread >= 0.15:
+            want[(r[5], t, r[0], round(spread + 1e-12, 4))] += 1
+    for granule, bucket in ((1, 600), (3, 7), (60, 1)):
+        got = collections.Counter(
+            (x.asset_id, x.event_ts, x.event_id, round(x.score + 1e-12, 4))
+            for x in detectors.trailing_price_range(df, granule_seconds=granule, bucket_granules=bucket).collect()
+        )
+        assert got == want

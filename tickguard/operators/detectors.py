@@ -25,8 +25,8 @@ from tickguard.schemas import (
 )
 
 _MICROS = 1_000_000
-# Default time bucket that spreads one asset's ticks over many window partitions;
-# a bucket re-reads the last window of the one before it (here 10%).
+# Granules per partition of the per-granule table; a bucket re-reads the last
+# window of the bucket before it (60 of 600 granules with the defaults).
 DEFAULT_BUCKET_SECONDS = 600
 
 
@@ -34,51 +34,150 @@ def _range_detail(rng: Column, window_seconds: int) -> Column:
     return F.concat(F.lit("price moved "), fixed(rng, 3), F.lit(f" in {window_seconds}s"))
 
 
+def _floor_div(col: Column, unit: int) -> Column:
+    """Exact floor division of a long column by a positive whole ``unit``."""
+    return ((col - F.pmod(col, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
+def _range_stats(prefix: str) -> list[Column]:
+    return [F.col(f"{prefix}_n"), F.col(f"{prefix}_max"), F.col(f"{prefix}_min")]
+
+
 def trailing_price_range(
     ticks: DataFrame,
     max_range: float = PRICE_RANGE_THRESHOLD,
     window_seconds: int = WINDOW_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    granule_seconds: int = 1,
+    bucket_granules: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """At each tick, flag the asset when its prices over the trailing window span ``max_range``.
 
     The window holds the asset's rows from ``window_seconds`` before the tick up
-    to the tick, both ends and same-instant rows included. To keep a hot asset
-    from landing in one task, ticks are partitioned by (asset, time bucket); each
-    row is also copied into the next bucket when a tick there can still see it,
-    and only a bucket's own rows are reported, so the result is exact.
+    to the tick, both ends and same-instant rows included. A sliding frame
+    would recompute the maximum over every row in the window for each tick, so
+    the cost would grow with ticks per window; instead the window of a tick at
+    time t in granule g is split into three parts, each found in time linear in
+    the rows:
+
+    * the rows of granule g up to t: a running aggregate within the granule;
+    * the whole granules in between: a per-granule table with a frame of at
+      most ``window_seconds / granule_seconds`` entries;
+    * the rows of the first granule from t - window on: a running aggregate in
+      reverse time order, read at a probe row placed at t - window.
+
+    Partitions are (asset, granule) for the rows and (asset, bucket of
+    granules) for the granule table, so a hot asset spreads over many tasks.
+    The parts are combined per (asset, instant) and joined back to the ticks
+    that qualify.
     """
-    if bucket_seconds * _MICROS <= window_seconds * _MICROS:
-        raise ValueError("bucket_seconds must exceed window_seconds")
+    if window_seconds % granule_seconds:
+        raise ValueError("window_seconds must be a whole number of granules")
+    unit = granule_seconds * _MICROS
+    span = window_seconds * _MICROS
+    m = window_seconds // granule_seconds
+
     t = F.unix_micros("event_ts")
-    bucket_us = bucket_seconds * _MICROS
-    own = F.floor(t / F.lit(bucket_us))
-    reach = F.floor((t + F.lit(window_seconds * _MICROS)) / F.lit(bucket_us))
-    base = ticks.select("asset_id", "event_ts", "event_id", "price", t.alias("_t"), own.alias("_own"), reach.alias("_reach"))
-    spread = base.select(
-        "*", F.explode(F.array_distinct(F.array("_own", "_reach"))).alias("_bucket")
-    ).withColumn("_mine", F.col("_bucket") == F.col("_own"))
-    w = (
-        Window.partitionBy("asset_id", "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-window_seconds * _MICROS, 0)
+    data = ticks.select("asset_id", t.alias("_t"), "price")
+    rows = data.select(
+        "asset_id", "_t", "price", _floor_div(F.col("_t"), unit).alias("_g"), F.lit(None).cast("long").alias("_for")
+    )
+    probes = data.select(
+        "asset_id",
+        (F.col("_t") - F.lit(span)).alias("_t"),
+        F.lit(None).cast("double").alias("price"),
+        _floor_div(F.col("_t") - F.lit(span), unit).alias("_g"),
+        F.col("_t").alias("_for"),
+    )
+    both = rows.unionByName(probes)
+    up = Window.partitionBy("asset_id", "_g").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    down = (
+        Window.partitionBy("asset_id", "_g")
+        .orderBy(F.col("_t").desc())
+        .rangeBetween(Window.unboundedPreceding, 0)
+    )
+    edges = both.select(
+        "asset_id",
+        "_t",
+        "_g",
+        "_for",
+        F.count("price").over(up).alias("a_n"),
+        F.max("price").over(up).alias("a_max"),
+        F.min("price").over(up).alias("a_min"),
+        F.count("price").over(down).alias("c_n"),
+        F.max("price").over(down).alias("c_max"),
+        F.min("price").over(down).alias("c_min"),
+    )
+    # Prefix of the tick's own granule (data rows) and suffix of the first granule (probe rows), per instant.
+    def nulls(prefix: str) -> list[Column]:
+        return [
+            F.lit(None).cast("long").alias(f"{prefix}_n"),
+            F.lit(None).cast("double").alias(f"{prefix}_max"),
+            F.lit(None).cast("double").alias(f"{prefix}_min"),
+        ]
+
+    own = edges.where(F.col("_for").isNull()).select(
+        "asset_id", F.col("_t").alias("_at"), "_g", *_range_stats("a"), *nulls("c")
+    )
+    first = edges.where(F.col("_for").isNotNull()).select(
+        "asset_id", F.col("_for").alias("_at"), F.lit(None).cast("long").alias("_g"), *nulls("a"), *_range_stats("c")
+    )
+    instants = (
+        own.unionByName(first)
+        .groupBy("asset_id", "_at")
+        .agg(
+            F.max("_g").alias("_g"),
+            F.max("a_n").alias("a_n"), F.max("a_max").alias("a_max"), F.min("a_min").alias("a_min"),
+            F.max("c_n").alias("c_n"), F.max("c_max").alias("c_max"), F.min("c_min").alias("c_min"),
+        )
+    )
+
+    # Whole granules strictly between the two edge granules.
+    granules = rows.groupBy("asset_id", "_g").agg(
+        F.count("price").alias("_gn"), F.max("price").alias("_gmax"), F.min("price").alias("_gmin")
+    )
+    if m > 1:
+        home = _floor_div(F.col("_g"), bucket_granules)
+        reach = _floor_div(F.col("_g") + F.lit(m - 1), bucket_granules)
+        spread = granules.select(
+            "*", home.alias("_home"), F.explode(F.sequence(home, reach)).alias("_bucket")
+        )
+        between = Window.partitionBy("asset_id", "_bucket").orderBy("_g").rangeBetween(-(m - 1), -1)
+        middle = spread.select(
+            "asset_id",
+            "_g",
+            "_home",
+            "_bucket",
+            F.sum("_gn").over(between).alias("b_n"),
+            F.max("_gmax").over(between).alias("b_max"),
+            F.min("_gmin").over(between).alias("b_min"),
+        ).where(F.col("_bucket") == F.col("_home")).select("asset_id", "_g", "b_n", "b_max", "b_min")
+    else:
+        middle = granules.select(
+            "asset_id", "_g", F.lit(0).cast("long").alias("b_n"),
+            F.lit(None).cast("double").alias("b_max"), F.lit(None).cast("double").alias("b_min"),
+        )
+
+    stats = instants.join(middle, ["asset_id", "_g"], "left").select(
+        "asset_id",
+        "_at",
+        (F.coalesce("a_n", F.lit(0)) + F.coalesce("b_n", F.lit(0)) + F.coalesce("c_n", F.lit(0))).alias("_n"),
+        F.greatest("a_max", "b_max", "c_max").alias("_max"),
+        F.least("a_min", "b_min", "c_min").alias("_min"),
     )
     rng = F.col("_max") - F.col("_min")
+    flagged = stats.where((F.col("_n") >= 2) & (rng >= F.lit(max_range))).select(
+        "asset_id", "_at", rng.alias("_range")
+    )
     return (
-        spread.select(
-            "*",
-            F.count(F.lit(1)).over(w).alias("_n"),
-            F.max("price").over(w).alias("_max"),
-            F.min("price").over(w).alias("_min"),
-        )
-        .where(F.col("_mine") & (F.col("_n") >= 2) & (rng >= F.lit(max_range)))
+        ticks.select("asset_id", "event_ts", "event_id", F.unix_micros("event_ts").alias("_at"))
+        .join(flagged, ["asset_id", "_at"])
         .select(
             "asset_id",
             "event_ts",
             "event_id",
             F.lit("price_range").alias("rule"),
-            round_half_away(rng, 4).alias("score"),
-            _range_detail(rng, window_seconds).alias("detail"),
+            round_half_away(F.col("_range"), 4).alias("score"),
+            _range_detail(F.col("_range"), window_seconds).alias("detail"),
         )
     )
 
