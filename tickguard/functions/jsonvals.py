@@ -28,22 +28,10 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
-
-
-def is_json_null(v: Column) -> Column:
-    return v.isNotNull() & F.is_variant_null(v)
-
-
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return F.coalesce(kind(v).rlike(NUMBER_KINDS), F.lit(False))
-
-
 def as_text(v: Column) -> Column:
     """A scalar's text: strings as they are, numbers and booleans as JSON text."""
     return F.try_variant_get(v, "$", "string")

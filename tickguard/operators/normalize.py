@@ -86,7 +86,8 @@ def with_events(messages: DataFrame, ingest_col: str = "received_at") -> DataFra
     msg = F.col("msg")
     first = messages.select(
         "*",
-        F.when(J.is_object(msg), _text(msg, "event_type")).alias("msg_kind"),
+        # A key lookup on anything but an object is null, so non-objects have no kind.
+        _text(msg, "event_type").alias("msg_kind"),
         _text(msg, "timestamp").alias("_raw_ts"),
         F.coalesce(F.nullif(_text(msg, "market"), F.lit("")), _text(msg, "condition_id")).alias("_market"),
         J.member(msg, "price_changes").alias("_pc"),
