@@ -37,3 +37,44 @@ def test_feed_stream_restart_loses_and_repeats_nothing(spark, data_dir, scratch)
     got = Counter(map(tuple, read_zone(spark, topic, RECORD_SCHEMA).collect()))
     want = Counter(map(tuple, ingest.feed_records(frames).collect()))
     assert got == want
+
+
+def _copy_lake(spark, src, dst, valid=None):
+    for name in ("lake_valid", "lake_dlq", "lake_flagged", "market_meta"):
+        df = valid if (name == "lake_valid" and valid is not None) else spark.read.parquet(f"{src}/{name}.parquet")
+        df.write.parquet(f"{dst}/{name}.parquet")
+
+
+def test_failed_data_test_blocks_publishing(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    src = f"{data_dir}/sf0.001"
+    # One made-up out-of-range price makes accepted_range fail.
+    bad = spark.read.parquet(f"{src}/lake_valid.parquet")
+    bad = bad.limit(1).withColumn("price", F.lit(1.5)).unionByName(bad)
+    _copy_lake(spark, src, f"{scratch}/lake", valid=bad)
+    batch.run_cycle(Lake(spark, f"{scratch}/lake"), f"{scratch}/state", f"{scratch}/serving").collect()
+    assert batch.read_built(spark, f"{scratch}/serving/coherence") is None
+    assert spark.read.parquet(f"{scratch}/state/marts/coherence").count() > 0
+
+
+def test_failed_refresh_keeps_the_last_snapshot(spark, data_dir, scratch):
+    src = f"{data_dir}/sf0.001"
+    _copy_lake(spark, src, f"{scratch}/lake")
+    tables = Lake(spark, f"{scratch}/lake")
+    batch.run_cycle(tables, f"{scratch}/state", f"{scratch}/serving").collect()
+    before = sorted(map(tuple, spark.read.parquet(f"{scratch}/state/resolutions").collect()))
+    # Made-up corrupt listings file: the refresh fails, the cycle goes on with the stored snapshot.
+    import os
+
+    broken = f"{scratch}/broken"
+    _copy_lake(spark, src, broken)
+    meta = f"{broken}/market_meta.parquet"
+    for name in os.listdir(meta):
+        if name.endswith(".parquet"):
+            with open(os.path.join(meta, name), "wb") as fh:
+                fh.write(b"PAR1 not really parquet PAR1")
+    rows = batch.run_cycle(Lake(spark, broken), f"{scratch}/state", f"{scratch}/serving").collect()
+    assert {r.metric for r in rows} == {"reject_rate", "violations", "agreement"}
+    after = sorted(map(tuple, spark.read.parquet(f"{scratch}/state/resolutions").collect()))
+    assert after == before and before

@@ -127,3 +127,21 @@ def test_flags_with_rocksdb_state_match_the_default_store(spark, data_dir, scrat
     a = sorted(map(tuple, read_zone(spark, f"{scratch}/a", FLAGGED_SCHEMA).collect()))
     b = sorted(map(tuple, read_zone(spark, f"{scratch}/b", FLAGGED_SCHEMA).collect()))
     assert a == b
+
+
+def test_one_failing_query_stops_the_others(spark, data_dir, scratch):
+    import pytest
+
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/event_topic.parquet")
+    per_batch = land_in_order(topic, "record_id", f"{scratch}/replay", 2)
+    source = replay_source(spark, f"{scratch}/replay", TOPIC_SCHEMA, per_batch)
+    layout = jobs.LakeLayout(f"{scratch}/lake", f"{scratch}/ck")
+    # A plain file where the dead-letter zone should be: that sink cannot write.
+    import os
+    os.makedirs(f"{scratch}/lake", exist_ok=True)
+    with open(layout.zone("dlq"), "w") as fh:
+        fh.write("not a folder")
+    queries = jobs.start_topic_to_lake(source, layout, {"processingTime": "1 second"})
+    with pytest.raises(Exception):
+        jobs.await_all(spark, queries)
+    assert not any(q.isActive for q in queries)

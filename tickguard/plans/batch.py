@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickguard.operators import contract, marts, normalize, quality, reports
 from tickguard.plans.common import lake
 from tickguard.schemas import BARS_SCHEMA, RESOLUTIONS_SCHEMA
-from tickguard.session import run_folder
+from tickguard.session import run_folder, shared_root
 from tickguard.sources.lake import Lake, read_zone
 from tickguard.sources.sinks import read_built, replace_table
 
@@ -37,8 +37,16 @@ PUBLISHED_MARTS = ("coherence", "calibration", "reconciliation", "ingest_summary
 
 
 def refresh_resolutions_snapshot(tables: Lake, out: str) -> DataFrame:
-    """Replace the resolutions snapshot at ``out`` from the market listings; returns the stored rows."""
-    replace_table(normalize.resolutions(normalize.flatten_resolutions(tables.meta)), out)
+    """Replace the resolutions snapshot at ``out`` from the market listings; returns the stored rows.
+
+    An overwrite removes the old files before its job runs, so the new rows are
+    first materialised with a reliable checkpoint in the shared folder: a
+    listing table that cannot be read fails here and leaves the stored
+    snapshot as it was.
+    """
+    shared_root(tables.spark)
+    fresh = normalize.resolutions(normalize.flatten_resolutions(tables.meta)).checkpoint(eager=True)
+    replace_table(fresh, out)
     return read_zone(tables.spark, out, RESOLUTIONS_SCHEMA)
 
 
