@@ -141,7 +141,7 @@ def test_one_failing_query_stops_the_others(spark, data_dir, scratch):
     os.makedirs(f"{scratch}/lake", exist_ok=True)
     with open(layout.zone("dlq"), "w") as fh:
         fh.write("not a folder")
-    queries = jobs.start_topic_to_lake(source, layout, {"processingTime": "1 second"})
+    active_before = {q.id for q in spark.streams.active}
     with pytest.raises(Exception):
-        jobs.await_all(spark, queries)
-    assert not any(q.isActive for q in queries)
+        jobs.await_all(spark, jobs.start_topic_to_lake(source, layout, {"processingTime": "1 second"}))
+    assert {q.id for q in spark.streams.active} == active_before

@@ -39,7 +39,7 @@ def _run(spark: SparkSession, base: str, zones: tuple[str, ...]) -> jobs.LakeLay
             source, layout.zone("flagged"), layout.checkpoint("flagged"), jobs.REPLAY_TRIGGER
         ),
     }
-    jobs.await_all(spark, [starters[z]() for z in zones])
+    jobs.await_all(spark, jobs.start_all([starters[z] for z in zones]))
     return layout
 
 

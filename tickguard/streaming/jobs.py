@@ -108,12 +108,25 @@ def start_topic_to_lake(
     threshold: float = PRICE_RANGE_THRESHOLD,
     clock: Column | None = None,
 ) -> list[StreamingQuery]:
-    """Start the three zone queries over one source definition."""
-    return [
-        start_valid_sink(records, layout.zone("valid"), layout.checkpoint("valid"), trigger),
-        start_dlq_sink(records, layout.zone("dlq"), layout.checkpoint("dlq"), trigger, clock),
-        start_flagged_sink(records, layout.zone("flagged"), layout.checkpoint("flagged"), trigger, threshold),
-    ]
+    """Start the three zone queries over one source definition; if one cannot start, none keeps running."""
+    return start_all([
+        lambda: start_valid_sink(records, layout.zone("valid"), layout.checkpoint("valid"), trigger),
+        lambda: start_dlq_sink(records, layout.zone("dlq"), layout.checkpoint("dlq"), trigger, clock),
+        lambda: start_flagged_sink(records, layout.zone("flagged"), layout.checkpoint("flagged"), trigger, threshold),
+    ])
+
+
+def start_all(starters) -> list[StreamingQuery]:
+    """Start queries in order; when one fails to start, stop those already running and raise."""
+    started: list[StreamingQuery] = []
+    try:
+        for start in starters:
+            started.append(start())
+    except Exception:
+        for q in started:
+            q.stop()
+        raise
+    return started
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
