@@ -45,28 +45,44 @@ def event_time_text(raw_ts: Column, ingest_ts: Column) -> Column:
     )
 
 
-def split_frames(frames: DataFrame, text_col: str = "raw", keep=("frame_id", "received_at")) -> DataFrame:
-    """One row per venue message: an array frame gives one per element, any other JSON value one.
+def frame_messages(frames: DataFrame, text_col: str = "raw", keep=("frame_id", "received_at")) -> DataFrame:
+    """Every frame as messages, parsed once; a frame that is not JSON gives one row flagged ``bad_frame``.
 
-    Adds ``msg_pos``, ``message`` (the message's JSON text) and ``msg`` (its
-    parsed variant, for the next step). Frames that are not JSON give no row.
+    An array frame gives one row per element, any other JSON value one row, an
+    empty array none. Adds ``msg_pos``, ``message`` (JSON text; the frame text
+    for a bad frame) and ``msg`` (the parsed variant, null for a bad frame).
     """
-    v = J.parse(F.col(text_col))
-    parsed = frames.select(*keep, F.col(text_col).alias("_raw"), v.alias("_v")).where(F.col("_v").isNotNull())
+    parsed = frames.select(*keep, F.col(text_col).alias("_raw"), J.parse(F.col(text_col)).alias("_v"))
     elems = J.elements(F.col("_v"))
+    items = (
+        F.when(F.col("_v").isNull(), F.array(F.lit(None).cast("variant")))
+        .when(elems.isNotNull(), elems)
+        .otherwise(F.array(F.col("_v")))
+    )
     return parsed.select(
         *keep,
         "_raw",
+        F.col("_v").isNull().alias("bad_frame"),
         elems.isNotNull().alias("_array"),
-        F.posexplode(F.coalesce(elems, F.array(F.col("_v")))).alias("msg_pos", "msg"),
+        F.posexplode(items).alias("msg_pos", "msg"),
     ).select(
         *keep,
+        "bad_frame",
         F.col("msg_pos").cast("int").alias("msg_pos"),
         F.when(F.col("_array"), F.to_json("msg")).otherwise(F.col("_raw")).alias("message"),
         "msg",
     )
 
 
+def split_frames(frames: DataFrame, text_col: str = "raw", keep=("frame_id", "received_at")) -> DataFrame:
+    """One row per venue message: an array frame gives one per element, any other JSON value one.
+
+    Adds ``msg_pos``, ``message`` (the message's JSON text) and ``msg`` (its
+    parsed variant, for the next step). Frames that are not JSON give no row.
+    """
+    return frame_messages(frames, text_col, keep).where(~F.col("bad_frame")).drop("bad_frame")
+
+
 def _text(v: Column, key: str) -> Column:
     return J.as_text(J.member(v, key))
 
@@ -182,22 +198,19 @@ def ingest_dead_letters(frames: DataFrame, text_col: str = "raw", keep=("frame_i
     A frame that is not JSON gives one row with a null ``msg_pos``. A message
     that gives no event gives one row with its JSON text and
     ``unknown event_type=<type>`` (``None`` without a type or for a non-object).
+    The frames are read and parsed once for both kinds.
     """
     keep_all = tuple(dict.fromkeys((*keep, "received_at")))
-    bad = frames.where(J.parse(F.col(text_col)).isNull()).select(
-        *keep,
-        F.lit(None).cast("int").alias("msg_pos"),
-        F.col(text_col).alias("raw"),
-        F.lit("non-json frame").alias("reject_reason"),
-    )
-    msgs = with_events(split_frames(frames, text_col, keep=keep_all))
-    unknown = msgs.where(F.col("n_events") == 0).select(
+    msgs = with_events(frame_messages(frames, text_col, keep=keep_all))
+    bad = F.col("bad_frame")
+    return msgs.where(bad | (F.col("n_events") == 0)).select(
         *keep,
-        "msg_pos",
+        F.when(~bad, F.col("msg_pos")).alias("msg_pos"),
         F.col("message").alias("raw"),
-        F.concat(F.lit("unknown event_type="), F.coalesce("msg_kind", F.lit("None"))).alias("reject_reason"),
+        F.when(bad, F.lit("non-json frame"))
+        .otherwise(F.concat(F.lit("unknown event_type="), F.coalesce("msg_kind", F.lit("None"))))
+        .alias("reject_reason"),
     )
-    return bad.unionByName(unknown)
 
 
 def topic_records(events: DataFrame, keep=("frame_id", "msg_pos", "ev_pos")) -> DataFrame:
