@@ -122,7 +122,10 @@ def stage_events(valid: DataFrame) -> DataFrame:
 # Strict check ---------------------------------------------------------------
 
 # White space as Python's str.strip() sees it.
-_PY_SPACE = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_PY_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # Extended ISO-8601 date, optional time (any one separator) and UTC offset; "Z" stands for +00:00.
 _ISO_DATETIME = (
     r"^\d{4}-\d{2}-\d{2}"
@@ -141,7 +144,7 @@ def _valid_calendar_date(text: Column) -> Column:
 
 
 def _py_blank(text: Column) -> Column:
-    return text.rlike(f"^{_PY_SPACE}*$")
+    return F.btrim(text, F.lit(_PY_SPACE)) == ""
 
 
 NUMERIC_FIELDS = ("price", "size")
@@ -223,7 +226,8 @@ def strict_error_list() -> Column:
         return _str(name) & _py_blank(_text_of(name))
 
     ts_text = _text_of("event_ts")
-    ts_ok = _str("event_ts") & F.regexp_replace(ts_text, "Z", "+00:00").rlike(_ISO_DATETIME) & _valid_calendar_date(ts_text)
+    shaped = _str("event_ts") & F.replace(ts_text, F.lit("Z"), F.lit("+00:00")).rlike(_ISO_DATETIME)
+    ts_ok = F.when(shaped, _valid_calendar_date(ts_text)).otherwise(F.lit(False))
     size_given = _present("size") & ~_json_null("size")
     side_given = _present("side") & ~_json_null("side")
     types_sorted = "[" + ", ".join(f"'{t}'" for t in sorted(EVENT_TYPES)) + "]"
@@ -281,7 +285,7 @@ def violation_list() -> Column:
         checks.append((_present(f) & ~_str(f), f, "type"))
         checks.append((_str(f) & (F.length(_text_of(f)) < min_len), f, "minLength"))
     ts_text = _text_of("event_ts")
-    rfc = ts_text.rlike(_RFC3339) & _valid_calendar_date(ts_text)
+    rfc = F.when(ts_text.rlike(_RFC3339), _valid_calendar_date(ts_text)).otherwise(F.lit(False))
     checks += [
         (_present("event_type") & ~_str("event_type"), "event_type", "type"),
         (_present("event_type") & ~(_str("event_type") & _text_of("event_type").isin(*EVENT_TYPES)), "event_type", "enum"),
