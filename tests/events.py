@@ -7,6 +7,7 @@ from tickguard.schemas import VALID_SCHEMA
 T0 = dt.datetime(2026, 6, 15, 12, 0, 0)
 
 
+# Made-up canonical events for the tests.
 def ev(asset, seconds, price, *, market="m", event_type="quote", size=None, event_id=None, outcome=None):
     ts = T0 + dt.timedelta(seconds=seconds)
     eid = event_id or f"id{asset}{seconds:08.3f}{price}"

@@ -5,6 +5,7 @@ import datetime as dt
 from tests.events import T0, ev, valid
 from tickguard.operators import detectors
 
+# Ticks, bars and prices below are made up for the tests.
 BAR_SCHEMA = "market_id string, asset_id string, minute timestamp, ticks bigint, price_range double, volume double, last_price double"
 
 

@@ -10,6 +10,7 @@ from tests import brute
 from tickguard.operators import normalize
 from tickguard.schemas import FRAMES_SCHEMA, META_SCHEMA
 
+# Venue messages below are made up for the tests.
 RECEIVED = dt.datetime(2026, 5, 5, 12, 0, 0, 123456)
 
 

@@ -14,6 +14,7 @@ from tickguard.streaming import jobs
 T0 = dt.datetime(2026, 6, 15, 12, 0, 0)
 
 
+# Made-up topic records for the tests.
 def rec(i, seconds, price, asset="a"):
     ts = (T0 + dt.timedelta(seconds=seconds)).isoformat() + "+00:00"
     value = {"source": "ws", "event_type": "quote", "event_id": f"evt{i:05d}", "event_ts": ts, "market_id": "m",
