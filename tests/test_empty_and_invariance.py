@@ -39,6 +39,8 @@ def test_job_runs_on_an_empty_deployment(spark, scratch, name):
         assert rows
     elif name == "publish_marts":
         assert len(rows) == 5
+    elif name == "stream_progress":
+        assert all(r.input_rows == 0 for r in rows)
     else:
         assert rows == [], name
 

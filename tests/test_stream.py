@@ -146,3 +146,15 @@ def test_one_failing_query_stops_the_others(spark, data_dir, scratch):
     with pytest.raises(Exception):
         jobs.await_all(spark, jobs.start_topic_to_lake(source, layout, {"processingTime": "1 second"}))
     assert {q.id for q in spark.streams.active} == active_before
+
+
+def test_stream_progress_accounts_for_every_record(spark, data_dir):
+    from tickguard.plans.stream import stream_progress
+
+    base = f"{data_dir}/sf0.001"
+    rows = stream_progress(spark, base).collect()
+    topic_rows = spark.read.parquet(f"{base}/event_topic.parquet").count()
+    by_query = {}
+    for r in rows:
+        by_query[r.query] = by_query.get(r.query, 0) + r.input_rows
+    assert by_query == {"valid": topic_rows, "dlq": topic_rows, "flagged": topic_rows}

@@ -63,6 +63,13 @@ def violation_series(coherence: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_trend(dlq: DataFrame) -> DataFrame:
+    """Dead-lettered records per reject reason and UTC hour of processing: a format change shows as a new spike."""
+    return dlq.groupBy(F.date_trunc("hour", "rejected_at").alias("hour"), "reject_reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def reconciliation_counts(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.groupBy("reconciliation_status").agg(F.count(F.lit(1)).alias("n"))
 

@@ -31,6 +31,10 @@ def _calibration(tables):
     return marts.calibration(resolutions(tables), bars(tables))
 
 
+def dead_letter_trend(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dead_letter_trend(lake(spark, base).dlq)
+
+
 def recent_violations(spark: SparkSession, base: str) -> DataFrame:
     return reports.recent_violations(_coherence(lake(spark, base)))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickguard.operators import contract, windows
@@ -158,3 +159,16 @@ def watermark_report(query: StreamingQuery) -> dict[str, int | str | None]:
             dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
         watermark = (progress.get("eventTime") or {}).get("watermark", watermark)
     return {"input_rows": inputs, "rows_dropped_by_watermark": dropped, "watermark": watermark}
+
+
+def progress_rows(spark: SparkSession, queries: dict[str, StreamingQuery]) -> DataFrame:
+    """One row per query and micro-batch from the progress the queries keep: inputs, watermark drops, watermark."""
+    rows = []
+    for name, q in queries.items():
+        for p in q.recentProgress:
+            dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", []) or [])
+            rows.append((name, int(p["batchId"]), int(p.get("numInputRows", 0) or 0), dropped,
+                         (p.get("eventTime") or {}).get("watermark")))
+    schema = "query string, batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint, watermark string"
+    df = spark.createDataFrame(rows, schema)
+    return df.withColumn("watermark", F.to_timestamp("watermark"))
