@@ -158,3 +158,18 @@ def test_stream_progress_accounts_for_every_record(spark, data_dir):
     for r in rows:
         by_query[r.query] = by_query.get(r.query, 0) + r.input_rows
     assert by_query == {"valid": topic_rows, "dlq": topic_rows, "flagged": topic_rows}
+
+
+def test_flag_latency_matches_a_brute_force_search(spark, data_dir):
+    from tickguard.plans.stream import flag_latency
+
+    base = f"{data_dir}/sf0.01"
+    got = {(r.asset_id, r.market_id, r.window_start): r.closed_at for r in flag_latency(spark, base).collect()}
+    topic = spark.read.parquet(f"{base}/event_topic.parquet")
+    checked = contract.reject_reason(contract.decode_events(topic, keep=("broker_ts",)))
+    valid = [(r.event_ts, r.broker_ts) for r in checked.where(F.col("reject_reason").isNull()).collect()]
+    assert got
+    for key, closed in got.items():
+        window_end = key[2] + dt.timedelta(seconds=60)
+        later = [b for e, b in valid if e >= window_end + dt.timedelta(minutes=2)]
+        assert closed == (min(later) if later else None), key

@@ -89,3 +89,42 @@ def late_against_running_max(
         .where(F.col(time_col) <= F.col("watermark"))
         .select(*rows.columns, "watermark", behind.alias("behind_seconds"))
     )
+
+
+def first_arrival_from(
+    events: DataFrame, probes: DataFrame, event_time: str, arrival: str, probe_time: str, block_seconds: int = 3600
+) -> DataFrame:
+    """For each probe, the earliest ``arrival`` among events whose ``event_time`` is at or after ``probe_time``.
+
+    Events and probes are cut into blocks of event time. Within a block, a
+    running minimum in descending time order reaches each probe; the minimum of
+    all later blocks comes from a table with one row per block. Adds
+    ``first_arrival`` to the probe rows (null when no event is that late).
+    """
+    unit = block_seconds * 1_000_000
+    ev = events.select(F.unix_micros(event_time).alias("_t"), F.col(arrival).alias("_arr"))
+    ev = ev.withColumn("_block", F.floor(F.col("_t") / F.lit(unit)))
+    pr = probes.withColumn("_t", F.unix_micros(probe_time)).withColumn("_block", F.floor(F.col("_t") / F.lit(unit)))
+    probe_cols = probes.columns
+    both = ev.select(
+        "_block", "_t", "_arr", F.lit(0).alias("_kind"), *[F.lit(None).alias(c) for c in probe_cols]
+    ).unionByName(
+        pr.select("_block", "_t", F.lit(None).cast("timestamp").alias("_arr"), F.lit(1).alias("_kind"), *probe_cols),
+        allowMissingColumns=True,
+    )
+    down = (
+        Window.partitionBy("_block")
+        .orderBy(F.col("_t").desc(), F.col("_kind").asc())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    within = both.withColumn("_in", F.min("_arr").over(down)).where(F.col("_kind") == 1)
+    blocks = ev.groupBy("_block").agg(F.min("_arr").alias("_bmin")).unionByName(
+        pr.select("_block").distinct().withColumn("_bmin", F.lit(None).cast("timestamp"))
+    ).groupBy("_block").agg(F.min("_bmin").alias("_bmin"))
+    later = blocks.select(
+        "_block",
+        F.min("_bmin").over(Window.orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_later"),
+    )
+    return within.join(later, "_block", "left").select(
+        *probe_cols, F.least("_in", "_later").alias("first_arrival")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickguard.operators import contract
+from tickguard.operators import windows
 from tickguard.operators.windows import late_against_running_max
 from tickguard.plans.common import lake
 from tickguard.schemas import DLQ_SCHEMA, FLAGGED_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA, WATERMARK_SECONDS
@@ -108,3 +109,26 @@ def late_records(spark: SparkSession, base: str, watermark_seconds: int = WATERM
         "record_id", "broker_ts", *contract.EVENT_COLUMNS
     )
     return late_against_running_max(valid, "record_id", "event_ts", watermark_seconds)
+
+
+def flag_latency(spark: SparkSession, base: str, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """How long after its window ends each price-range flag can be written by the stream.
+
+    Flags are recomputed from the gated topic. A window is closed by the first
+    record, in broker time, whose event time is at least the window end plus
+    the watermark delay; ``closed_at`` is that record's broker time and
+    ``latency_seconds`` its distance from the window end (null when no record
+    ever closed the window).
+    """
+    checked = contract.reject_reason(contract.decode_events(lake(spark, base).topic, keep=("broker_ts",)))
+    valid = checked.where(F.col("reject_reason").isNull()).select("broker_ts", *contract.EVENT_COLUMNS)
+    flags = windows.price_range_flags(windows.sliding_window_stats(valid)).select(
+        "asset_id", "market_id", "window_start", "window_end", "price_range",
+        (F.col("window_end") + F.expr(f"INTERVAL {int(watermark_seconds)} SECONDS")).alias("closes_from"),
+    )
+    closed = windows.first_arrival_from(valid, flags, "event_ts", "broker_ts", "closes_from")
+    return closed.select(
+        "asset_id", "market_id", "window_start", "window_end", "price_range",
+        F.col("first_arrival").alias("closed_at"),
+        ((F.unix_micros("first_arrival") - F.unix_micros("window_end")) / F.lit(1_000_000.0)).alias("latency_seconds"),
+    )
