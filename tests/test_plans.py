@@ -45,3 +45,20 @@ def test_prune_zone_copies_kept_partitions_only(spark, scratch):
     kept = prune_zone(spark, f"{scratch}/v", "lake_valid", f"{scratch}/kept", as_of=dt.date(2026, 5, 9), days=5)
     assert sorted(r.event_id for r in kept.collect()) == [f"e{d}" for d in range(4, 10)]
     assert spark.read.parquet(f"{scratch}/v").count() == 9
+
+
+def test_price_range_at_an_instant_prunes_date_partitions(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tickguard.operators.detectors import price_range_at
+    from tickguard.sources.lake import zone_scan
+
+    rows = [("e1", "q", dt.datetime(2026, 5, d, 0, 0, 30), "m", "a", round(0.2 * d, 1), dt.date(2026, 5, d)) for d in range(1, 6)]
+    spark.createDataFrame(rows, "event_id string, event_type string, event_ts timestamp, market_id string, "
+                          "asset_id string, price double, event_date date").write.partitionBy("event_date").parquet(f"{scratch}/v")
+    ticks = zone_scan(spark, f"{scratch}/v", "lake_valid")
+    df = price_range_at(ticks, F.lit(dt.datetime(2026, 5, 4, 0, 0, 50)))
+    assert "PartitionFilters: [isnotnull(event_date" in plan(df)
+    assert [(r.asset_id, r.score) for r in df.collect()] == [("a", 0.2)]

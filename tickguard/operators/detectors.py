@@ -198,7 +198,11 @@ def price_range_at(
         latest = ticks.groupBy("asset_id").agg(F.max("event_ts").alias("_ref"))
         recent = ticks.join(latest, "asset_id").where(F.col("event_ts") >= F.col("_ref") - span)
     else:
-        recent = ticks.where(F.col("event_ts") >= now.cast("timestamp") - span)
+        cutoff = now.cast("timestamp") - span
+        recent = ticks.where(F.col("event_ts") >= cutoff)
+        if "event_date" in ticks.columns:
+            # The same bound on the date partitions lets the scan skip every earlier day.
+            recent = recent.where(F.col("event_date") >= F.to_date(cutoff))
     rng = F.col("_max") - F.col("_min")
     return (
         recent.groupBy("asset_id")
