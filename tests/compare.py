@@ -12,9 +12,9 @@ import duckdb
 TABLES = ("ws_frames", "event_topic", "lake_valid", "lake_dlq", "lake_flagged", "market_meta")
 
 
-def duck(base: str) -> duckdb.DuckDBPyConnection:
+def duck(base: str, tz: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{tz}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
