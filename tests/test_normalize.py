@@ -132,3 +132,11 @@ def test_whole_table_matches_row_by_row_rules(spark, data_dir, folder):
                 want[(f.frame_id, pos, k, *[e[c] for c in brute.EVENT_KEYS])] += 1
     assert got == want
     assert got_dl == want_dl
+
+
+def test_book_priced_at_highest_bid_on_request(spark):
+    book = {"event_type": "book", "market": "m", "asset_id": "a", "timestamp": "1750000000000",
+            "bids": [{"price": "0.40"}, {"price": "0.55"}, {"price": "x"}]}
+    msgs = normalize.with_events(normalize.split_frames(frames(spark, [json.dumps(book)])), best_bid="highest")
+    [ev] = normalize.normalize_messages(msgs).collect()
+    assert ev.price == 0.55

@@ -90,9 +90,13 @@ def _text(v: Column, key: str) -> Column:
 KIND_TO_TYPE = {"last_trade_price": "trade", "price_change": "quote", "book": "book"}
 
 
-def with_events(messages: DataFrame, ingest_col: str = "received_at") -> DataFrame:
+def with_events(messages: DataFrame, ingest_col: str = "received_at", best_bid: str = "first") -> DataFrame:
     """Add per-message facts: ``msg_kind``, ``event_ts`` text, market, the event sources and their count.
 
+    A book is priced at its first listed bid level (``best_bid="first"``, what
+    the venue feed means by best) or, with ``best_bid="highest"``, at the
+    highest bid price it lists.
+
     ``_items`` holds one variant per event the message gives: the message itself
     for ``last_trade_price`` and ``book``; each element of ``price_changes``, or
     of ``changes`` when ``price_changes`` is absent, for ``price_change``;
@@ -120,13 +124,20 @@ def with_events(messages: DataFrame, ingest_col: str = "received_at") -> DataFra
         .otherwise(none)
     )
     levels = F.when(F.size("_bids") > 0, F.col("_bids")).otherwise(F.col("_buys"))
+    if best_bid == "first":
+        book_price = _text(F.get(levels, 0), "price")
+    elif best_bid == "highest":
+        prices = F.transform(levels, lambda lvl: to_number(_text(lvl, "price")))
+        book_price = F.array_max(prices).cast("string")
+    else:
+        raise ValueError("best_bid is 'first' or 'highest'")
     second = first.select(
         *messages.columns,
         "msg_kind",
         "_raw_ts",
         "_market",
         event_time_text(F.col("_raw_ts"), F.col(ingest_col)).alias("event_ts"),
-        F.when(kind == "book", _text(F.get(levels, 0), "price")).alias("_book_price"),
+        F.when(kind == "book", book_price).alias("_book_price"),
         items.alias("_items"),
     )
     return second.withColumn("n_events", F.size("_items"))
