@@ -1,7 +1,8 @@
 """Reference SQL for the queries whose result plain SQL can state, for DuckDB over the same tables.
 
 Each ``sql/<name>.sql`` file computes one query from views named after the
-landed tables; ``{other}`` inside a file stands for the SQL of another query.
+landed tables; ``{other}`` inside a file stands for the SQL of another query
+or of a shared fragment (``_name.sql``, not a query of its own).
 The test suite runs these against the Spark jobs.
 """
 
@@ -11,7 +12,7 @@ import re
 from functools import lru_cache
 from importlib import resources
 
-_REF = re.compile(r"\{(\w+)\}")
+_REF = re.compile(r"\{([A-Za-z_]\w*)\}")
 
 
 def _raw(name: str) -> str:
@@ -29,6 +30,6 @@ def oracle_queries() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")]
         for p in resources.files("tickguard.plans").joinpath("sql").iterdir()
-        if p.name.endswith(".sql")
+        if p.name.endswith(".sql") and not p.name.startswith("_")
     )
     return {n: reference_sql(n) for n in names}
