@@ -1,0 +1 @@
+{health_scorecard}

@@ -1,0 +1,8 @@
+select 'price_minutely' as mart, (select count(*) from ({price_minutely}))::bigint as rows
+union all select 'coherence', (select count(*) from ({coherence}))::bigint
+union all select 'volume_anomalies', (select count(*) from ({volume_anomalies}))::bigint
+union all select 'calibration', (select count(*) from ({calibration}))::bigint
+union all select 'reconciliation', (select count(*) from ({reconciliation}))::bigint
+union all select 'ingest_summary', (select count(*) from ({ingest_summary}))::bigint
+union all select 'dead_letter_reasons', (select count(*) from ({dead_letter_reasons}))::bigint
+union all select 'flagged_recent', (select count(*) from ({flagged_recent}))::bigint

@@ -1,0 +1,5 @@
+select 'coherence' as mart, (select count(*) from ({coherence}))::bigint as rows
+union all select 'calibration', (select count(*) from ({calibration}))::bigint
+union all select 'reconciliation', (select count(*) from ({reconciliation}))::bigint
+union all select 'ingest_summary', (select count(*) from ({ingest_summary}))::bigint
+union all select 'dead_letter_reasons', (select count(*) from ({dead_letter_reasons}))::bigint
