@@ -155,8 +155,9 @@ def record_facts(records: DataFrame, value_col: str = "record_value", keep=("rec
     """Parse each record once and expose, per contract field, its JSON facts as columns.
 
     For each field ``f``: ``f__v`` (the value as a variant, SQL null when the key
-    is absent), ``f__kind`` (JSON kind name), ``f__text`` and ``f__num``. Also
-    ``_object`` and ``_keys`` for the record. Each fact is computed once per
+    is absent) and ``f__kind`` (JSON kind name); ``f__text`` for the fields
+    whose text is checked and ``f__num`` for price and size. Also ``_object``
+    and ``_keys`` for the record. Each fact is computed once per
     row and the checks below only read columns, which keeps the error
     expressions small enough for code generation.
     """
