@@ -62,3 +62,15 @@ def test_price_range_at_an_instant_prunes_date_partitions(spark, scratch):
     df = price_range_at(ticks, F.lit(dt.datetime(2026, 5, 4, 0, 0, 50)))
     assert "PartitionFilters: [isnotnull(event_date" in plan(df)
     assert [(r.asset_id, r.score) for r in df.collect()] == [("a", 0.2)]
+
+
+def test_no_single_partition_exchange(spark, data_dir):
+    # Global windows or sorts would funnel a whole table through one task. Global counts
+    # (data tests, summaries) are left out: they reach one task only after partial aggregation.
+    for name in ("price_minutely", "coherence", "volume_anomalies", "calibration", "reconciliation",
+                 "trailing_price_range", "prior_volume_zscore", "latest_volume_zscore", "snapshot_coherence",
+                 "sliding_window_stats", "normalize_messages", "strict_validate", "contract_violations",
+                 "gate_disagreements", "window_reconciliation"):
+        df = job(name)(spark, f"{data_dir}/sf0.001")
+        df.collect()
+        assert "SinglePartition" not in plan(df), name
