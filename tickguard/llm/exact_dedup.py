@@ -4,9 +4,8 @@ Each text is filed under a 64-bit hash. The index directory doubles until no
 bucket holds more than ``capacity`` keys; only overfull buckets split, so a
 bucket is a range of key prefixes that one owner task can process. A key that
 several rows share is a chain: the owner compares the texts themselves, and each
-different text is a link of its own. Rows with a key of their own never move
-their text. Copies are counted before the shuffle, so a text that makes up a third of all rows
-costs its owner one row per task.
+different text is a link of its own. Copies are counted before the shuffle, so a text that
+makes up a third of all rows costs its owner one row per task.
 """
 
 from __future__ import annotations
@@ -65,18 +64,16 @@ def exact_duplicates(
     ).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
-    rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/keys")
-    keys = spark.read.parquet(f"{folder}/keys")
-    counts = {r.prefix: r.n for r in keys.groupBy(_prefix(F.col("key")).alias("prefix")).agg(F.count("key").alias("n")).collect()}
+    keys = rows.select("key").distinct()
+    counts = {r.prefix: r.n for r in keys.groupBy(_prefix(F.col("key")).alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect()}
     buckets = split_directory(counts, capacity)
     directory = spark.createDataFrame(
         [(p, i) for i, (first, depth) in enumerate(buckets) for p in range(first, first + (1 << (MAX_DEPTH - depth)))],
         "prefix int, bucket int",
     )
 
-    chained = source.join(keys.where("n > 1").select("key"), "key", "left_semi")
     links = (
-        chained.select("key", "id", lower_ascii(F.col("text")).alias("text"))
+        source.select("key", "id", lower_ascii(F.col("text")).alias("text"))
         .groupBy("key", "text")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.sha2("text", 256).alias("sha"), "keep_id", "group_size")
@@ -92,14 +89,10 @@ def exact_duplicates(
     )
 
     first = F.row_number().over(Window.partitionBy("id", "sha").orderBy("row")) == 1
-    return (
-        rows.join(index, ["key", "sha"], "left")
-        .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")))
-        .select(
-            F.col("id").alias(id_col),
-            "keep_id",
-            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            (F.col("id").eqNullSafe(F.col("keep_id")) & first).alias("kept"),
-            F.col("sha").alias("text_sha256"),
-        )
+    return rows.join(index, ["key", "sha"]).select(
+        F.col("id").alias(id_col),
+        "keep_id",
+        "group_size",
+        (F.col("id").eqNullSafe(F.col("keep_id")) & first).alias("kept"),
+        F.col("sha").alias("text_sha256"),
     )
