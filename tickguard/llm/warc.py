@@ -80,6 +80,9 @@ def write_warc(
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"))
     large = source.where(F.octet_length("html") >= min_revisit_bytes)
     repeated = large.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("digest", "first")
+    # Written first, so that its size is known: while it is small, pages are moved once, to sort them, and not for the join too.
+    repeated.write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
     refers_to = F.when(F.col("first") != F.col("id"), F.col("first"))
     records = source.join(repeated, "digest", "left").select("id", "url", "html", "digest", refers_to.alias("refers_to"))
 
