@@ -17,9 +17,9 @@ def last_tick_flag(spark, prices):
 
 
 def test_trailing_range(spark):
-    [flag] = last_tick_flag(spark, [0.50, 0.55, 0.72])
-    assert flag.score == 0.22 and flag.detail == "price moved 0.220 in 60s" and flag.rule == "price_range"
-    assert last_tick_flag(spark, [0.50, 0.51, 0.49]) == []
+    [flag] = last_tick_flag(spark, [0.31, 0.12, 0.44])
+    assert flag.score == 0.32 and flag.detail == "price moved 0.320 in 60s" and flag.rule == "price_range"
+    assert last_tick_flag(spark, [0.30, 0.33, 0.28]) == []
     assert last_tick_flag(spark, [0.5]) == []
 
 
@@ -48,18 +48,18 @@ def bars(spark, volumes, asset="a"):
 
 
 def test_prior_volume_zscore(spark):
-    series = [100, 120, 90, 110, 105, 95, 1000]
+    series = [40, 60, 40, 60, 40, 60, 400]
     got = detectors.prior_volume_zscore(bars(spark, series)).collect()
-    assert [(r.score, r.detail) for r in got] == [(90.94, "volume 1000 is 90.9σ above mean 103")]
-    assert detectors.prior_volume_zscore(bars(spark, series[:-1] + [108])).collect() == []
+    assert [(r.score, r.detail) for r in got] == [(35.0, "volume 400 is 35.0σ above mean 50")]
+    assert detectors.prior_volume_zscore(bars(spark, series[:-1] + [55])).collect() == []
     assert detectors.prior_volume_zscore(bars(spark, [100, 1000])).collect() == []
     latest = detectors.latest_volume_zscore(bars(spark, series)).collect()
-    assert [(r.asset_id, r.score) for r in latest] == [("a", 90.94)]
+    assert [(r.asset_id, r.score) for r in latest] == [("a", 35.0)]
 
 
 def test_whole_history_zscore_does_not_fire_on_short_series(spark):
     from tickguard.operators import marts
-    assert marts.volume_anomalies(bars(spark, [100, 120, 90, 110, 105, 95, 1000])).collect() == []
+    assert marts.volume_anomalies(bars(spark, [40, 60, 40, 60, 40, 60, 400])).collect() == []
     long = [100, 101, 99, 100, 102, 98, 100, 101, 99, 100, 100, 1000]
     assert [r.volume for r in marts.volume_anomalies(bars(spark, long)).collect()] == [1000.0]
 
@@ -70,9 +70,9 @@ def latest(spark, prices):
 
 
 def test_snapshot_coherence(spark):
-    [f] = latest(spark, [0.60, 0.60])
+    [f] = latest(spark, [0.75, 0.45])
     assert f.score == 0.2 and f.detail == "outcomes sum to 1.200 (off by +0.200)"
-    assert latest(spark, [0.62, 0.38]) == []
+    assert latest(spark, [0.81, 0.19]) == []
     [g] = latest(spark, [0.4, 0.4, 0.4])
     assert g.score == 0.2
     assert latest(spark, [0.62]) == []

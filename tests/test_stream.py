@@ -1,5 +1,8 @@
 """The stream job over replayed files: zones, closed windows, late rows and restart."""
 
+import time
+
+import pytest
 import datetime as dt
 import json
 
@@ -173,3 +176,25 @@ def test_flag_latency_matches_a_brute_force_search(spark, data_dir):
         window_end = key[2] + dt.timedelta(seconds=60)
         later = [b for e, b in valid if e >= window_end + dt.timedelta(minutes=2)]
         assert closed == (min(later) if later else None), key
+
+
+def _query(spark, scratch, name, fail):
+    """A stream over one made-up file of numbers that ends well or fails."""
+    from pyspark.sql import functions as F
+
+    spark.range(5).write.mode("overwrite").parquet(f"{scratch}/{name}/in")
+    numbers = spark.readStream.schema("id long").parquet(f"{scratch}/{name}/in")
+    out = numbers.select(F.when(F.col("id") >= (0 if fail else 9), F.raise_error(F.lit("made to fail"))).cast("long").alias("x"), "id")
+    return out.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/{name}/ck").trigger(availableNow=True).start(f"{scratch}/{name}/out")
+
+
+def test_waiting_sees_earlier_failures_and_only_its_own(spark, scratch):
+    failed = _query(spark, scratch, "failed", True)
+    while failed.isActive:
+        time.sleep(0.1)
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.await_all(spark, [failed])
+    healthy, progress = _query(spark, scratch, "healthy", False), {}
+    jobs.await_all(spark, [healthy], progress)
+    assert spark.read.parquet(f"{scratch}/healthy/out").count() == 5
+    assert sum(p["numInputRows"] for p in progress[str(healthy.id)].values()) == 5

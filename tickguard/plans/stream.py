@@ -29,7 +29,7 @@ def _replayed_topic(spark: SparkSession, base: str, run: str) -> DataFrame:
     return replay_source(spark, f"{run}/replay", TOPIC_SCHEMA, per_batch)
 
 
-def _run(spark: SparkSession, base: str, zones: tuple[str, ...], progress: dict | None = None) -> jobs.LakeLayout:
+def _run(spark: SparkSession, base: str, zones: tuple[str, ...], running: dict | None = None, progress: dict | None = None) -> jobs.LakeLayout:
     run = run_folder(spark, "topic-to-lake")
     layout = jobs.LakeLayout(f"{run}/lake", f"{run}/checkpoints")
     source = _replayed_topic(spark, base, run)
@@ -41,9 +41,9 @@ def _run(spark: SparkSession, base: str, zones: tuple[str, ...], progress: dict
         ),
     }
     queries = jobs.start_all([starters[z] for z in zones])
-    jobs.await_all(spark, queries)
-    if progress is not None:
-        progress.update(zip(zones, queries))
+    jobs.await_all(spark, queries, progress)
+    if running is not None:
+        running.update(zip(zones, queries))
     return layout
 
 
@@ -88,8 +88,9 @@ def stream_progress(spark: SparkSession, base: str) -> DataFrame:
     """Replay the topic through the stream job; one row per query and micro-batch with its input rows,
     rows dropped by the watermark and the watermark after the batch."""
     queries: dict = {}
-    _run(spark, base, ("valid", "dlq", "flagged"), queries)
-    return jobs.progress_rows(spark, queries)
+    progress: dict = {}
+    _run(spark, base, ("valid", "dlq", "flagged"), queries, progress)
+    return jobs.progress_rows(spark, queries, progress)
 
 
 def late_records(spark: SparkSession, base: str, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:

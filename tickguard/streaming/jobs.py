@@ -15,6 +15,8 @@ native file sink is exactly-once on restart:
 
 from __future__ import annotations
 
+import time
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,15 +132,27 @@ def start_all(starters) -> list[StreamingQuery]:
     return started
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has ended; when one fails, stop the others and raise its error."""
+def await_all(
+    spark: SparkSession, queries: list[StreamingQuery], progress: dict[str, dict[int, dict]] | None = None, poll_seconds: float = 0.2
+) -> None:
+    """Wait until every query has ended; when one has failed, stop the others and raise its error.
+
+    Only the given queries count, whatever else ran in the session before. ``progress`` collects
+    their reports by query and batch while they run, as Spark itself keeps only the last hundred.
+    """
+
+    def look() -> bool:
+        active = [q for q in queries if q.isActive]
+        for q in queries:
+            if progress is not None:
+                progress.setdefault(str(q.id), {}).update((int(p["batchId"]), p) for p in q.recentProgress)
+            if not q.isActive and q.exception() is not None:
+                raise q.exception()
+        return bool(active)
+
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            failed = [q for q in queries if q.exception() is not None]
-            if failed:
-                raise failed[0].exception()
+        while look():
+            time.sleep(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
@@ -161,11 +175,11 @@ def watermark_report(query: StreamingQuery) -> dict[str, int | str | None]:
     return {"input_rows": inputs, "rows_dropped_by_watermark": dropped, "watermark": watermark}
 
 
-def progress_rows(spark: SparkSession, queries: dict[str, StreamingQuery]) -> DataFrame:
-    """One row per query and micro-batch from the progress the queries keep: inputs, watermark drops, watermark."""
+def progress_rows(spark: SparkSession, queries: dict[str, StreamingQuery], progress: dict[str, dict[int, dict]]) -> DataFrame:
+    """One row per query and micro-batch from the reports ``await_all`` collected: inputs, watermark drops, watermark."""
     rows = []
     for name, q in queries.items():
-        for p in q.recentProgress:
+        for _, p in sorted(progress.get(str(q.id), {}).items()):
             dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", []) or [])
             rows.append((name, int(p["batchId"]), int(p.get("numInputRows", 0) or 0), dropped,
                          (p.get("eventTime") or {}).get("watermark")))
