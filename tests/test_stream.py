@@ -1,11 +1,10 @@
 """The stream job over replayed files: zones, closed windows, late rows and restart."""
 
-import time
-
-import pytest
 import datetime as dt
 import json
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickguard.operators import contract, windows
