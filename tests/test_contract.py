@@ -1,6 +1,7 @@
 """The stream gate, the strict check and the schema audit."""
 
 import json
+import math
 
 import pytest
 
@@ -93,3 +94,47 @@ def test_disagreements_are_exactly_one_sided(spark, data_dir):
     rows = contract.gate_disagreements(t).collect()
     assert rows
     assert all((r.stream_reason is None) != (r.strict_reason is None) for r in rows)
+
+
+def test_decoding_odd_json(spark):
+    """Made-up odd records: what is not one JSON object gives nulls, and a wrong kind only its own field."""
+    good = record()
+    whole = [good, good + "  ", good + " junk", good + "," + good, good + "]", good[:-5], "[" + good + "]", "null", "", "3"]
+    decoded = contract.decode_events(topic(spark, whole)).orderBy("record_id").collect()
+    assert [r.event_id is not None for r in decoded] == [True, True] + [False] * 8
+    assert all(r[c] is None for r in decoded[2:] for c in contract.EVENT_COLUMNS)
+
+    kinds = [
+        (record(market_id={"a": 1}), "market_id", None),
+        (record(market_id=[]), "market_id", None),
+        (record(market_id="{not json"), "market_id", "{not json"),
+        (record(market_id='{"a":1}'), "market_id", '{"a":1}'),
+        (record(market_id=71), "market_id", "71"),
+        (record(price="NaN"), "price", None),
+        (record(size="Infinity"), "size", None),
+        (record(size="8.5"), "size", None),
+    ]
+    decoded = contract.decode_events(topic(spark, [k[0] for k in kinds])).orderBy("record_id").collect()
+    assert [r[k[1]] for r, k in zip(decoded, kinds)] == [k[2] for k in kinds]
+    assert all(r.event_id == BASE["event_id"] for r in decoded)
+    nan = contract.decode_events(topic(spark, [record(price=float("nan"))])).first()
+    assert math.isnan(nan.price) and nan.size == 8.5
+
+
+def test_decoding_event_times(spark):
+    cases = {
+        "2031-02-03T04:05Z": "2031-02-03 04:05:00",
+        "2031-02-03T04:05+01:00": "2031-02-03 03:05:00",
+        "2031-02-03T04:05:06+0000": "2031-02-03 04:05:06",
+        "2031-02-03T04:05:06.123456789Z": "2031-02-03 04:05:06.123456",
+        "2031-02-03T04:05:06.5-03": "2031-02-03 07:05:06.5",
+        1_900_000_000: "2030-03-17 17:46:40",
+        "1900000000": None,
+        10**17: None,
+        "2031-02-30T04:05Z": None,
+        "2031-02-03": None,
+        "2031-02-03T04:05:06": None,
+    }
+    decoded = contract.decode_events(topic(spark, [record(event_ts=t) for t in cases]))
+    times = decoded.orderBy("record_id").selectExpr("cast(event_ts as string) as t").collect()
+    assert [r.t for r in times] == list(cases.values())

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tickguard.operators import contract, marts
-from tickguard.operators.incremental import IncrementalMarts
+from tickguard.operators.incremental import IncrementalMarts, bar_day, partial_bars
+from tickguard.sources.sinks import replace_partitions
 
 
 def test_any_split_and_replay_match_full_rebuild(spark, data_dir, scratch):
@@ -17,5 +18,21 @@ def test_any_split_and_replay_match_full_rebuild(spark, data_dir, scratch):
     for k in (2, 0, 1, 1):
         store.apply(batches[k], f"batch-{k}")
     full_bars = marts.price_minutely(stage)
-    assert rows_of(store.bars.current().collect()) == rows_of(full_bars.collect())
-    assert rows_of(store.coherence.current().collect()) == rows_of(marts.coherence(full_bars).collect())
+    assert rows_of(store.bars().collect()) == rows_of(full_bars.collect())
+    assert rows_of(store.coherence().collect()) == rows_of(marts.coherence(full_bars).collect())
+
+
+def test_retry_repairs_half_written_partials_and_marts(spark, data_dir, scratch):
+    stage = contract.stage_events(spark.read.parquet(f"{data_dir}/sf0.001/lake_valid.parquet")).cache()
+    store = IncrementalMarts(spark, f"{scratch}/marts")
+    first, second = stage.where("crc32(event_id) % 2 = 0"), stage.where("crc32(event_id) % 2 = 1")
+    store.apply(first, "first")
+    store.apply(second, "second")
+    # As a crash in the second batch could leave them: partials and marts of its days with half of their rows.
+    replace_partitions(partial_bars(second.where("crc32(event_id) % 4 = 1"), "second"), store.partials_path, "batch_id", "bar_day")
+    half = store.bars().where("crc32(asset_id) % 2 = 0").select("*", bar_day()).toPandas()
+    replace_partitions(spark.createDataFrame(half), store.bars_path, "bar_day")
+    store.apply(second, "second")
+    full_bars = marts.price_minutely(stage)
+    assert rows_of(store.bars().collect()) == rows_of(full_bars.collect())
+    assert rows_of(store.coherence().collect()) == rows_of(marts.coherence(full_bars).collect())

@@ -103,11 +103,23 @@ def test_watermark_drops_are_reported_and_bounded_by_late_records(spark, data_di
 
     checked = contract.reject_reason(contract.decode_events(topic, keep=("record_id",)))
     valid = checked.where(F.col("reject_reason").isNull()).select("record_id", *contract.EVENT_COLUMNS)
-    late = late_against_running_max(valid, "record_id", "event_ts", 120).count()
-    # A micro-batch raises the watermark only between batches, so it drops at most the per-record count;
-    # each dropped row feeds two windows.
-    assert 0 <= report["rows_dropped_by_watermark"] <= 2 * late
-    assert late > 0
+    late = late_against_running_max(valid, "record_id", "event_ts", 120)
+    missed = late.agg(F.sum("missed_windows")).first()[0]
+    # A micro-batch raises the watermark only between batches, so the stream drops at most the per-record count.
+    assert 0 <= report["rows_dropped_by_watermark"] <= missed
+    assert missed > 0
+
+
+def test_late_records_count_the_closed_windows(spark):
+    from tickguard.operators.windows import late_against_running_max
+
+    # Watermark after the first row: 12:08:00. Windows of a row end at the next two half minutes.
+    times = ["12:10:00", "12:08:00", "12:07:45", "12:07:30", "12:07:29", "12:07:00", "12:10:30"]
+    rows = spark.createDataFrame(list(enumerate(times)), "record_id bigint, t string").select(
+        "record_id", F.concat(F.lit("2031-02-03 "), "t").cast("timestamp").alias("event_ts")
+    )
+    late = late_against_running_max(rows, "record_id", "event_ts", 120, block=3)
+    assert {r.record_id: r.missed_windows for r in late.collect()} == {2: 1, 3: 1, 4: 2, 5: 2}
 
 
 def test_flags_with_rocksdb_state_match_the_default_store(spark, data_dir, scratch):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickguard.functions import jsonvals as J
 from tickguard.schemas import (
@@ -35,28 +36,69 @@ PRICE_OUTSIDE = "price outside [0,1]"
 NEGATIVE_SIZE = "negative size"
 
 
-# Event times on the topic: ISO-8601 date-times with a UTC offset or Z, 1-6 fraction digits.
-EVENT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# Event times on the topic: ISO-8601 date-times to the minute or finer, with a UTC offset or Z.
+EVENT_TS_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
+# Epoch seconds of the years 1 to 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+_NUMBERS = ("price", "size")
+# As the event schema, but event times stay text until their form is checked.
+_PARSED = T.ArrayType(
+    T.StructType([T.StructField(f.name, T.StringType() if f.name == "event_ts" else f.dataType) for f in EVENT_SCHEMA])
+)
+
+
+def _reread(name: str, kind: str) -> Column:
+    """One field of the record read again as another type: null when its JSON value is of another kind."""
+    return F.from_json("raw_json", f"{name} {kind}").getField(name)
+
+
+def _scalar_text(name: str) -> Column:
+    """A text field, unless its value is a JSON object or array (text may well start with a bracket too)."""
+    text = F.col(f"_event.{name}")
+    nested = F.coalesce(_reread(name, "map<string,string>").isNotNull() | _reread(name, "array<string>").isNotNull(), F.lit(False))
+    return F.when(F.substring(text, 1, 1).isin("{", "[") & nested, F.lit(None)).otherwise(text)
+
+
+def _unquoted_number(name: str) -> Column:
+    """A number field. The parser also takes the strings "NaN" and "Infinity" for numbers; those are null here.
+
+    Read as text, a bare NaN token keeps quotes around it and a string loses them.
+    """
+    number = F.col(f"_event.{name}")
+    special = F.isnan(number) | (F.abs(number) == float("inf"))
+    return F.when(special & ~_reread(name, "string").startswith('"'), F.lit(None)).otherwise(number)
+
+
+def _event_time(name: str) -> Column:
+    text = F.col(f"_event.{name}")
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6))
+    )
+    epoch = _reread(name, "bigint")
+    return F.when(text.rlike(EVENT_TS_SHAPE), with_seconds.try_cast("timestamp")).when(
+        text.rlike(r"^-?\d+$") & epoch.between(*EPOCH_RANGE), epoch.cast("timestamp")
+    )
 
 
 def decode_events(records: DataFrame, value_col: str = "record_value", keep=("record_id",)) -> DataFrame:
     """Parse each record's JSON text into the ten canonical fields, keeping the text as ``raw_json``.
 
     Parsing is permissive: a field that is absent, null or of the wrong kind is
-    null while the others still count; text that is not a JSON object gives ten
-    nulls. ``event_ts`` must be an ISO date-time with an offset (a date alone
-    or a time without offset reads as null); a JSON integer reads as epoch
-    seconds.
+    null while the others still count. Text that is not one whole JSON object
+    (cut off, followed by more text, an array) gives ten nulls. ``event_ts``
+    must be an ISO date-time with an offset (a date alone or a time without
+    offset reads as null); a JSON integer reads as epoch seconds.
     """
-    parsed = F.from_json(F.col(value_col), EVENT_SCHEMA, {"timestampFormat": EVENT_TS_FORMAT})
-    return records.select(
-        *keep, F.col(value_col).alias("raw_json"), parsed.alias("_event")
-    ).select(*keep, "raw_json", *[F.col(f"_event.{c}").alias(c) for c in EVENT_COLUMNS])
-
-
-def _blank(col: Column) -> Column:
-    # The gate trims only the space character, so a tab-only id passes.
-    return col.isNull() | (F.length(F.trim(col)) == 0)
+    # The parser stops at the end of the first value. Inside an array, anything after the
+    # record breaks the array or changes its length.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(",null]")), _PARSED)
+    fields = {"event_ts": _event_time} | dict.fromkeys(_NUMBERS, _unquoted_number)
+    return (
+        records.select(*keep, F.col(value_col).alias("raw_json"), parsed.alias("_events"))
+        .select(*keep, "raw_json", F.when(F.size("_events") == 2, F.get("_events", F.lit(0))).alias("_event"))
+        .select(*keep, "raw_json", *[fields.get(c, _scalar_text)(c).alias(c) for c in EVENT_COLUMNS])
+    )
 
 
 def _passes() -> dict[str, Column]:

@@ -1,19 +1,18 @@
 """Incremental upkeep of the minute-bar and coherence marts on plain Parquet.
 
 Newly landed events arrive in batches. Each batch is reduced to mergeable
-partial bars (count, max, min, volume, latest-first key) stored under its batch
-id, and only the bars it touches are recomputed from the partials of every
-batch. Re-applying a batch finds its partials already stored and recomputes
-the same values, so the mart does not change.
-
-Marts are stored by date with a version per write; an upsert writes a new
-version of only the dates it touches, so a batch costs the dates it touched,
-not the whole mart. Readers take the newest version of each date.
+partial bars (count, max, min, volume, latest-first key), stored by batch and
+day. The days a batch touches are then rebuilt from the partials of every batch
+and replace just those days of the stored marts.
+
+Every step overwrites what an earlier attempt at the same batch left, and the
+marts are never their own input, so a batch can be applied again after a
+failure at any point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +21,7 @@ from tickguard.operators.marts import latest_first_key
 from tickguard.operators.windows import traded_volume
 from tickguard.schemas import BARS_SCHEMA, COHERENCE_SCHEMA
 from tickguard.sources.lake import read_zone
+from tickguard.sources.sinks import replace_partitions
 
 BAR_KEYS = ["market_id", "asset_id", "minute"]
 
@@ -44,57 +44,15 @@ PARTIAL_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("bar_date", T.DateType()),
+        T.StructField("bar_day", T.StringType()),
         T.StructField("batch_id", T.StringType()),
     ]
 )
 
 
-class DatedVersions:
-    """A Parquet table stored as ``date_col=D/version=N`` folders; the newest version of each date is current."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.date_col = date_col
-        self._stored = T.StructType(list(schema.fields) + [
-            T.StructField(date_col, T.DateType()), T.StructField("version", T.LongType())
-        ])
-        self._next: int | None = None
-
-    def _all(self) -> DataFrame:
-        return read_zone(self.spark, self.path, self._stored)
-
-    def current(self) -> DataFrame:
-        """The newest version of every date.
-
-        The newest-version table has one row per stored date, so it is
-        broadcast; joining on both partition columns lets dynamic partition
-        pruning skip the files of older versions.
-        """
-        stored = self._all()
-        newest = stored.groupBy(self.date_col).agg(F.max("version").alias("version"))
-        return stored.join(F.broadcast(newest), [self.date_col, "version"]).select(*self.schema.fieldNames())
-
-    def next_version(self) -> int:
-        """The next version number; the stored maximum is read once, then counted on (one writer)."""
-        if self._next is None:
-            top = self._all().agg(F.max("version").alias("v")).first()["v"]
-            self._next = 0 if top is None else int(top) + 1
-        version, self._next = self._next, self._next + 1
-        return version
-
-    def write_dates(self, rows: DataFrame) -> None:
-        """Store ``rows`` (carrying ``date_col``) as a new version of the dates they cover."""
-        version = self.next_version()
-        (
-            rows.select(*self.schema.fieldNames(), self.date_col)
-            .withColumn("version", F.lit(version).cast("bigint"))
-            .write.mode("append")
-            .partitionBy(self.date_col, "version")
-            .parquet(self.path)
-        )
+def bar_day(minute: str = "minute") -> Column:
+    """The UTC day that partitions partials and marts; bars without a time share one partition."""
+    return F.coalesce(F.date_format(minute, "yyyy-MM-dd"), F.lit("undated")).alias("bar_day")
 
 
 def partial_bars(events: DataFrame, batch_id: str) -> DataFrame:
@@ -109,7 +67,7 @@ def partial_bars(events: DataFrame, batch_id: str) -> DataFrame:
             traded_volume().alias("volume"),
             F.min(latest_first_key()).alias("last"),
         )
-        .withColumn("bar_date", F.to_date("minute"))
+        .withColumn("bar_day", bar_day())
         .withColumn("batch_id", F.lit(batch_id))
     )
 
@@ -130,42 +88,28 @@ class IncrementalMarts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.partials_path = f"{root}/partials"
-        self.bars = DatedVersions(spark, f"{root}/price_minutely", BARS_SCHEMA, "bar_date")
-        self.coherence = DatedVersions(spark, f"{root}/coherence", COHERENCE_SCHEMA, "bar_date")
+        self.bars_path = f"{root}/price_minutely"
+        self.coherence_path = f"{root}/coherence"
 
-    def _partials(self) -> DataFrame:
-        return read_zone(self.spark, self.partials_path, PARTIAL_SCHEMA)
+    def bars(self) -> DataFrame:
+        return read_zone(self.spark, self.bars_path, BARS_SCHEMA)
 
-    def batch_dates(self, batch_id: str) -> list:
-        """Dates of the partials stored for ``batch_id``; empty when the batch was never applied."""
-        stored = self._partials().where(F.col("batch_id") == batch_id).select("bar_date").distinct()
-        return [r["bar_date"] for r in stored.collect()]
+    def coherence(self) -> DataFrame:
+        return read_zone(self.spark, self.coherence_path, COHERENCE_SCHEMA)
 
     def apply(self, events: DataFrame, batch_id: str) -> None:
-        """Apply one landed batch: store its partials once, then upsert the bars and market minutes it touched."""
-        dates = self.batch_dates(batch_id)
-        if not dates:
-            partial_bars(events, batch_id).write.mode("append").partitionBy("bar_date", "batch_id").parquet(
-                self.partials_path
-            )
-            dates = self.batch_dates(batch_id)
-        if not dates:
-            return
-        touched = self._partials().where(F.col("batch_id") == batch_id).select(*BAR_KEYS, "bar_date").distinct()
-        date_filter = F.col("bar_date").isin(dates)
-
-        # Bars of the touched dates: stored bars outside the batch's keys, plus recomputed ones.
-        recomputed = merge_partials(
-            self._partials().where(date_filter).join(touched.select(*BAR_KEYS), BAR_KEYS, "left_semi")
-        )
-        kept = self.bars.current().where(date_filter).join(touched.select(*BAR_KEYS), BAR_KEYS, "left_anti")
-        new_bars = kept.unionByName(recomputed).withColumn("bar_date", F.to_date("minute"))
-        self.bars.write_dates(new_bars)
-
-        # Coherence of the touched market minutes, from the current bars of those minutes.
-        minutes = touched.select("market_id", "minute").distinct()
-        current_bars = self.bars.current().where(date_filter)
-        fresh = marts.coherence(current_bars.join(minutes, ["market_id", "minute"], "left_semi"))
-        old = self.coherence.current().where(date_filter).join(minutes, ["market_id", "minute"], "left_anti")
-        self.coherence.write_dates(old.unionByName(fresh).withColumn("bar_date", F.to_date("minute")))
+        """Apply one landed batch, or apply it again: its partials, then the bars and market minutes of its days.
 
+        Only the names of the batch's days reach the driver.
+        """
+        replace_partitions(partial_bars(events, batch_id), self.partials_path, "batch_id", "bar_day")
+        partials = read_zone(self.spark, self.partials_path, PARTIAL_SCHEMA)
+        days = [r["bar_day"] for r in partials.where(F.col("batch_id") == batch_id).select("bar_day").distinct().collect()]
+        if not days:
+            return
+        bars = merge_partials(partials.where(F.col("bar_day").isin(days)))
+        replace_partitions(bars.select("*", bar_day()), self.bars_path, "bar_day")
+        dated = T.StructType([*BARS_SCHEMA.fields, T.StructField("bar_day", T.StringType())])
+        current = read_zone(self.spark, self.bars_path, dated).where(F.col("bar_day").isin(days))
+        coherence = marts.coherence(current.select(*BARS_SCHEMA.fieldNames()))
+        replace_partitions(coherence.select("*", bar_day()), self.coherence_path, "bar_day")

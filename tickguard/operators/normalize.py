@@ -294,14 +294,14 @@ def flatten_resolutions(meta: DataFrame, payload_col: str = "payload") -> DataFr
     flat = shaped.select(
         "listing_id", "market_id", "_outcomes", "_prices", F.posexplode("_tokens").alias("token_pos", "_tok")
     )
-    price = J.as_text(F.get(F.col("_prices"), F.col("token_pos"))).try_cast("double")
+    price = to_number(J.as_text(F.get(F.col("_prices"), F.col("token_pos"))))
     return flat.select(
         "listing_id",
         F.col("token_pos").cast("int").alias("token_pos"),
         "market_id",
         J.as_text(F.col("_tok")).alias("asset_id"),
         J.as_text(F.get(F.col("_outcomes"), F.col("token_pos"))).alias("outcome"),
-        F.when((price >= WINNING_PRICE) & ~F.isnan(price), 1).otherwise(0).cast("bigint").alias("won"),
+        F.when(price >= WINNING_PRICE, 1).otherwise(0).cast("bigint").alias("won"),
     )
 
 

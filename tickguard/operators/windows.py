@@ -64,14 +64,25 @@ RUNNING_BLOCK = 1 << 20
 
 
 def late_against_running_max(
-    rows: DataFrame, order_col: str, time_col: str, delay_seconds: int, block: int = RUNNING_BLOCK
+    rows: DataFrame,
+    order_col: str,
+    time_col: str,
+    delay_seconds: int,
+    block: int = RUNNING_BLOCK,
+    window_seconds: int = 60,
+    slide_seconds: int = 30,
 ) -> DataFrame:
-    """Rows whose time is at or behind the running maximum of earlier rows' times minus the delay.
+    """Rows that come after at least one of their sliding windows has closed.
+
+    A window closes once its end is at or behind the watermark: the running
+    maximum of earlier rows' times minus the delay. A row behind the watermark
+    whose windows all end later still counts everywhere and is not returned.
 
     Rows are cut into blocks of consecutive ``order_col`` values. Within a block
     the running maximum is a window over that block only; the maximum of all
     earlier blocks comes from a table with one row per block. Adds
-    ``watermark`` and ``behind_seconds`` (how far the row is behind the running maximum).
+    ``watermark``, ``behind_seconds`` (how far the row is behind the running
+    maximum) and ``missed_windows`` (how many of its windows had closed).
     """
     b = F.floor(F.col(order_col) / F.lit(block)).alias("_block")
     blocked = rows.select("*", b)
@@ -84,10 +95,15 @@ def late_against_running_max(
     seen = blocked.withColumn("_inmax", F.max(time_col).over(within)).join(carried, "_block")
     running = F.greatest("_inmax", "_before")
     behind = (F.unix_micros(running) - F.unix_micros(time_col)) / F.lit(1_000_000.0)
+    # The windows of a row end one slide apart, the first at the next multiple of the slide.
+    slide = slide_seconds * 1_000_000
+    slot = F.unix_micros(time_col) - F.pmod(F.unix_micros(time_col), F.lit(slide))
+    closed = F.floor((F.unix_micros("watermark") - slot) / F.lit(slide))
     return (
         seen.withColumn("watermark", running - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
-        .where(F.col(time_col) <= F.col("watermark"))
-        .select(*rows.columns, "watermark", behind.alias("behind_seconds"))
+        .where(closed > 0)  # no watermark before the first row: null
+        .withColumn("missed_windows", F.least(closed, F.lit(window_seconds // slide_seconds)).cast("int"))
+        .select(*rows.columns, "watermark", behind.alias("behind_seconds"), "missed_windows")
     )
 
 

@@ -91,6 +91,16 @@ def tests_over(spark: SparkSession, tables: Lake, paths: dict[str, str]) -> Data
     )
 
 
+def tested(spark: SparkSession, tables: Lake, paths: dict[str, str], out: str) -> bool:
+    """Run the data tests over the written marts and store their results at ``out``; True when all pass."""
+    replace_table(tests_over(spark, tables, paths), out)
+    results = spark.read.parquet(out)
+    passed = quality.all_passed(results)
+    if not passed:
+        log.warning("data tests failed, see %s", out)
+    return passed
+
+
 def publish(spark: SparkSession, built: str, dest: str, names=PUBLISHED_MARTS) -> DataFrame:
     """Copy built marts from ``built`` to ``dest`` (any Hadoop URI), replacing earlier copies.
 
@@ -110,21 +120,32 @@ def publish(spark: SparkSession, built: str, dest: str, names=PUBLISHED_MARTS) -
     return mart_counts(spark, exported)
 
 
+def refresh_resolutions(spark: SparkSession, base: str) -> DataFrame:
+    """Store which outcome token of each closed market won, from the market listings; the stored rows."""
+    return refresh_resolutions_snapshot(lake(spark, base), f"{run_folder(spark, 'resolutions')}/resolutions")
+
+
 def lake_to_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the eight marts from the lake and a fresh resolutions snapshot; rows per mart."""
+    """Rebuild the eight marts from the lake and a fresh resolutions snapshot, then test them; rows per mart.
+
+    The results of the data tests are stored beside the marts.
+    """
     tables = lake(spark, base)
     run = run_folder(spark, "lake-to-marts")
     resolutions = refresh_resolutions_snapshot(tables, f"{run}/resolutions")
-    return mart_counts(spark, build_marts(tables, resolutions, f"{run}/marts"))
+    paths = build_marts(tables, resolutions, f"{run}/marts")
+    tested(spark, tables, paths, f"{run}/data_tests")
+    return mart_counts(spark, paths)
 
 
 def publish_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Build the marts, then export the dashboard marts to the serving folder."""
+    """Build the marts, then export the dashboard marts to the serving folder if every data test passes."""
     tables = lake(spark, base)
     run = run_folder(spark, "publish-marts")
     resolutions = refresh_resolutions_snapshot(tables, f"{run}/resolutions")
-    build_marts(tables, resolutions, f"{run}/marts")
-    return publish(spark, f"{run}/marts", f"{run}/serving")
+    paths = build_marts(tables, resolutions, f"{run}/marts")
+    names = PUBLISHED_MARTS if tested(spark, tables, paths, f"{run}/data_tests") else ()
+    return publish(spark, f"{run}/marts", f"{run}/serving", names)
 
 
 def run_cycle(tables: Lake, state: str, serving: str) -> DataFrame:
@@ -142,11 +163,8 @@ def run_cycle(tables: Lake, state: str, serving: str) -> DataFrame:
         log.warning("resolutions refresh failed (%s); keeping the last snapshot", err)
         resolutions = read_zone(spark, snapshot, RESOLUTIONS_SCHEMA)
     paths = build_marts(tables, resolutions, f"{state}/marts")
-    results = tests_over(spark, tables, paths)
-    if quality.all_passed(results):
+    if tested(spark, tables, paths, f"{state}/data_tests"):
         publish(spark, f"{state}/marts", serving).collect()
-    else:
-        log.warning("data tests failed; marts not published")
     coherence = spark.read.parquet(paths["coherence"])
     return reports.health_scorecard(
         spark.read.parquet(paths["ingest_summary"]),

@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from tickguard.operators import contract
 from tickguard.plans.common import lake
-from tickguard.schemas import DLQ_SCHEMA, FRAMES_SCHEMA, VALID_SCHEMA
+from tickguard.schemas import DLQ_SCHEMA, FRAMES_SCHEMA, INGEST_DLQ_SCHEMA, VALID_SCHEMA
 from tickguard.session import run_folder
 from tickguard.sources.lake import read_zone
 from tickguard.sources.sinks import append_table
-from tickguard.sources.topic import land_in_order, replay_source
+from tickguard.sources.topic import landed_stream
 from tickguard.streaming import ingest
 from tickguard.streaming.jobs import REPLAY_TRIGGER, await_all
 
@@ -25,26 +25,15 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("record_value", T.StringType()),
     ]
 )
-INGEST_DLQ_SCHEMA = T.StructType(
-    [
-        T.StructField("frame_id", T.LongType()),
-        T.StructField("msg_pos", T.IntegerType()),
-        T.StructField("raw", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField("record_value", T.StringType()),
-    ]
-)
-REPLAY_CHUNKS = 4
 
 
 def feed_to_topic(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the landed frames, in frame order, into topic records and ingest dead letters.
+    """Stream the landed frames into topic records and ingest dead letters.
 
     Returns the records written to the topic output.
     """
     run = run_folder(spark, "feed-to-topic")
-    per_batch = land_in_order(lake(spark, base).frames, "frame_id", f"{run}/replay", REPLAY_CHUNKS)
-    frames = replay_source(spark, f"{run}/replay", FRAMES_SCHEMA, per_batch)
+    frames = landed_stream(spark, lake(spark, base).path("ws_frames"), FRAMES_SCHEMA)
     await_all(spark, ingest.start_feed(frames, f"{run}/topic", f"{run}/ingest_dlq", f"{run}/checkpoints", REPLAY_TRIGGER))
     return read_zone(spark, f"{run}/topic", RECORD_SCHEMA)
 

@@ -19,8 +19,8 @@ def apply_landed(spark: SparkSession, base: str) -> IncrementalMarts:
     """
     valid = lake(spark, base).valid
     store = IncrementalMarts(spark, run_folder(spark, "incremental-marts"))
-    dates = sorted(r["event_date"] for r in valid.select("event_date").distinct().collect())
-    batches = [(d, stage_events(valid.where(F.col("event_date") == F.lit(d)))) for d in dates]
+    dates = sorted((r["event_date"] for r in valid.select("event_date").distinct().collect()), key=str)
+    batches = [(d, stage_events(valid.where(F.col("event_date").eqNullSafe(F.lit(d))))) for d in dates]
     for d, events in reversed(batches):
         store.apply(events, f"event_date={d}")
     if batches:
@@ -30,8 +30,8 @@ def apply_landed(spark: SparkSession, base: str) -> IncrementalMarts:
 
 
 def incremental_price_minutely(spark: SparkSession, base: str) -> DataFrame:
-    return apply_landed(spark, base).bars.current()
+    return apply_landed(spark, base).bars()
 
 
 def incremental_coherence(spark: SparkSession, base: str) -> DataFrame:
-    return apply_landed(spark, base).coherence.current()
+    return apply_landed(spark, base).coherence()

@@ -28,11 +28,6 @@ def volume_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return marts.volume_anomalies(bars(lake(spark, base)))
 
 
-def refresh_resolutions(spark: SparkSession, base: str) -> DataFrame:
-    """Which outcome token of each closed market won, from the market listings."""
-    return resolutions(lake(spark, base))
-
-
 def calibration(spark: SparkSession, base: str) -> DataFrame:
     """Brier score of each resolved outcome's last observed price."""
     tables = lake(spark, base)

@@ -11,7 +11,6 @@ from tickguard.plans.common import bars, lake, resolutions
 from tickguard.schemas import RETENTION_DAYS, ZONE_PARTITION
 from tickguard.session import use_utc
 from tickguard.sources.lake import zone_scan
-from tickguard.sources.sinks import append_table
 
 
 def live_health(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +113,7 @@ def total_reject_rate(spark: SparkSession, base: str) -> DataFrame:
 def prune_zone(
     spark: SparkSession, zone_path: str, zone: str, out: str, as_of=None, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Write the partitions of a date-partitioned zone that retention keeps to a new folder ``out``.
+    """Write the partitions of a date-partitioned zone that retention keeps to ``out``, which must not exist yet.
 
     The date filter prunes expired partitions at the scan. Nothing is deleted:
     the pruned copy replaces the zone once a deployment points its readers at it.
@@ -122,5 +121,6 @@ def prune_zone(
     use_utc(spark)
     date_col = ZONE_PARTITION[zone]
     day = F.current_date() if as_of is None else F.lit(as_of)
-    append_table(reports.kept_rows(zone_scan(spark, zone_path, zone), date_col, day, days), out, date_col)
+    kept = reports.kept_rows(zone_scan(spark, zone_path, zone), date_col, day, days)
+    kept.write.mode("errorifexists").partitionBy(date_col).parquet(out)
     return zone_scan(spark, out, zone)

@@ -12,5 +12,7 @@ w as (
 )
 select record_id, broker_ts, source, event_type, event_id, event_ts, market_id, asset_id, outcome, price, size, side,
        running - interval 120 second as watermark,
-       (epoch_us(running) - epoch_us(event_ts)) / 1000000.0 as behind_seconds
-from w where event_ts <= running - interval 120 second
+       (epoch_us(running) - epoch_us(event_ts)) / 1000000.0 as behind_seconds,
+       (time_bucket(interval 30 second, event_ts) + interval 30 second <= running - interval 120 second)::int
+       + (time_bucket(interval 30 second, event_ts) + interval 60 second <= running - interval 120 second)::int as missed_windows
+from w where time_bucket(interval 30 second, event_ts) + interval 30 second <= running - interval 120 second

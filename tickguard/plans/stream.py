@@ -1,9 +1,8 @@
 """Stream jobs replayed from the landed event topic.
 
-The landed topic is written to a replay folder as consecutive record ranges;
-the stream job then reads it oldest file first, one range per micro-batch,
-exactly as it would read the topic, and writes the lake zones with their
-checkpoints below one run folder in the shared location.
+The stream job reads the landed topic where it lies, oldest file first, and
+writes the lake zones with their checkpoints below one run folder in the shared
+location.
 """
 
 from __future__ import annotations
@@ -18,21 +17,13 @@ from tickguard.plans.common import lake
 from tickguard.schemas import DLQ_SCHEMA, FLAGGED_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA, WATERMARK_SECONDS
 from tickguard.session import run_folder
 from tickguard.sources.lake import read_zone
-from tickguard.sources.topic import land_in_order, replay_source
+from tickguard.sources.topic import landed_stream
 from tickguard.streaming import jobs
 
-REPLAY_CHUNKS = 4
-
-
-def _replayed_topic(spark: SparkSession, base: str, run: str) -> DataFrame:
-    per_batch = land_in_order(lake(spark, base).topic, "record_id", f"{run}/replay", REPLAY_CHUNKS)
-    return replay_source(spark, f"{run}/replay", TOPIC_SCHEMA, per_batch)
-
-
 def _run(spark: SparkSession, base: str, zones: tuple[str, ...], running: dict | None = None, progress: dict | None = None) -> jobs.LakeLayout:
     run = run_folder(spark, "topic-to-lake")
     layout = jobs.LakeLayout(f"{run}/lake", f"{run}/checkpoints")
-    source = _replayed_topic(spark, base, run)
+    source = landed_stream(spark, lake(spark, base).path("event_topic"), TOPIC_SCHEMA)
     starters = {
         "valid": lambda: jobs.start_valid_sink(source, layout.zone("valid"), layout.checkpoint("valid"), jobs.REPLAY_TRIGGER),
         "dlq": lambda: jobs.start_dlq_sink(source, layout.zone("dlq"), layout.checkpoint("dlq"), jobs.REPLAY_TRIGGER),
@@ -94,12 +85,12 @@ def stream_progress(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, base: str, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Valid records that arrived behind the stream's event-time watermark.
+    """Valid records that the stream's watermark drops from one or both of their flag windows.
 
     The watermark a record meets is the largest ``event_ts`` of the valid
-    records before it on the topic (record order) minus the delay. A record at
-    or behind it is dropped from window flags, though it still reaches the
-    valid zone. The running maximum is computed per block of records, then
+    records before it on the topic (record order) minus the delay. A record is
+    dropped from each window that ends at or behind it, though it still reaches
+    the valid zone. The running maximum is computed per block of records, then
     carried across blocks through a small per-block table, so no step puts the
     whole topic in one partition.
     """

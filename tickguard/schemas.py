@@ -127,6 +127,17 @@ META_SCHEMA = _struct(
     )
 )
 
+# Frames and messages that the collector cannot use, with the JSON record the dead-letter topic carries.
+INGEST_DLQ_SCHEMA = _struct(
+    (
+        ("frame_id", T.LongType()),
+        ("msg_pos", T.IntegerType()),
+        ("raw", T.StringType()),
+        ("reject_reason", T.StringType()),
+        ("record_value", T.StringType()),
+    )
+)
+
 # Marts.
 BARS_SCHEMA = _struct(
     (
@@ -150,6 +161,49 @@ COHERENCE_SCHEMA = _struct(
     )
 )
 
+VOLUME_ANOMALIES_SCHEMA = _struct(
+    (
+        ("market_id", T.StringType()),
+        ("asset_id", T.StringType()),
+        ("minute", T.TimestampType()),
+        ("volume", T.DoubleType()),
+        ("volume_z", T.DoubleType()),
+        ("rule", T.StringType()),
+    )
+)
+CALIBRATION_SCHEMA = _struct(
+    (
+        ("market_id", T.StringType()),
+        ("asset_id", T.StringType()),
+        ("outcome", T.StringType()),
+        ("won", T.LongType()),
+        ("final_price", T.DoubleType()),
+        ("brier_score", T.DoubleType()),
+    )
+)
+RECONCILIATION_SCHEMA = _struct(
+    (
+        ("asset_id", T.StringType()),
+        ("minute", T.TimestampType()),
+        ("in_stream", T.BooleanType()),
+        ("in_batch", T.BooleanType()),
+        ("reconciliation_status", T.StringType()),
+    )
+)
+INGEST_SUMMARY_SCHEMA = _struct(
+    (("valid_count", T.LongType()), ("dlq_count", T.LongType()), ("reject_rate", T.DoubleType()))
+)
+DEAD_LETTER_REASONS_SCHEMA = _struct((("reject_reason", T.StringType()), ("n", T.LongType())))
+FLAGGED_RECENT_SCHEMA = _struct(
+    (
+        ("asset_id", T.StringType()),
+        ("market_id", T.StringType()),
+        ("window_start", T.TimestampType()),
+        ("price_range", T.DoubleType()),
+        ("volume", T.DoubleType()),
+    )
+)
+
 # Zones by name, with the column that partitions them on disk.
 ZONE_SCHEMAS = {
     "lake_valid": VALID_SCHEMA,
@@ -161,6 +215,12 @@ ZONE_SCHEMAS = {
     "market_meta": META_SCHEMA,
     "price_minutely": BARS_SCHEMA,
     "coherence": COHERENCE_SCHEMA,
+    "volume_anomalies": VOLUME_ANOMALIES_SCHEMA,
+    "calibration": CALIBRATION_SCHEMA,
+    "reconciliation": RECONCILIATION_SCHEMA,
+    "ingest_summary": INGEST_SUMMARY_SCHEMA,
+    "dead_letter_reasons": DEAD_LETTER_REASONS_SCHEMA,
+    "flagged_recent": FLAGGED_RECENT_SCHEMA,
 }
 ZONE_PARTITION = {
     "lake_valid": "event_date",

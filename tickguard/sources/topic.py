@@ -25,7 +25,8 @@ def kafka_records(spark: SparkSession, bootstrap: str, topic: str, starting_offs
         .load()
     )
     return raw.select(
-        F.col("offset").alias("record_id"),
+        # Offsets repeat across partitions: the partition takes the upper bits.
+        (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("record_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("key").cast("string").alias("record_key"),
@@ -54,6 +55,21 @@ def replay_source(
     return reader.parquet(path)
 
 
+# Parquet read by one micro-batch of a catch-up; at least one file.
+CATCH_UP_BYTES = 16 << 30
+
+
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = CATCH_UP_BYTES) -> DataFrame:
+    """A stream over a landed table where it lies, a file or a folder, oldest file first.
+
+    Files that were landed in arrival order are so replayed in that order; within one
+    micro-batch order does not matter, as the watermark only moves between batches.
+    """
+    # A file source takes folders and patterns but no single file, so the name is written as a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(pattern)
+
+
 def land_in_order(table: DataFrame, order_col: str, out: str, chunks: int = 4) -> int:
     """Write ``table`` as ``chunks`` folders of consecutive ``order_col`` ranges, one range after the other.
 
