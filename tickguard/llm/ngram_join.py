@@ -165,20 +165,26 @@ def similar_documents(
     source = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(F.col(text_col)).alias("text"))
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Size, digest and keys of each set. A set met before in the same task needs no keys again."""
+        filed, none = set(), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch[at : at + 256], []
-                for text in part["text"]:
+                for id_, text in zip(part["id"], part["text"]):
                     hashes = ngram_hashes(text, words)
-                    keys = signatures(hashes, percent).view(np.int64) if len(hashes) else np.zeros(0, np.int64)
-                    rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), keys))
+                    content = xxhash.xxh3_128_digest(hashes.tobytes())
+                    new = len(hashes) > 0 and not pd.isna(id_) and content not in filed
+                    if new and len(filed) < REMEMBERED:
+                        filed.add(content)
+                    rows.append((len(hashes), content, signatures(hashes, percent).view(np.int64) if new else none))
                 yield pd.DataFrame({"id": part["id"].to_numpy()}).join(pd.DataFrame(rows, columns=["n", "content", "keys"], dtype=object))
 
     source.mapInPandas(described, "id long, n long, content binary, keys array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     usable = sets.where("n > 0 and id is not null")
-    same = usable.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    copies = usable.select("id", "content").join(same.where("first < last"), "content").where("id > first").select("id", "first")
+    usable.groupBy("content", "n").agg(F.min("id").alias("first"), F.max("id").alias("last")).write.parquet(f"{folder}/contents")
+    contents = spark.read.parquet(f"{folder}/contents")
+    copies = usable.select("id", "content").join(contents.where("first < last"), "content").where("id > first").select("id", "first")
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
 
@@ -186,7 +192,7 @@ def similar_documents(
         """Each set with the first one under its key. Rows come sorted by key, so one row is remembered."""
         last_key, last_first = None, None
         for batch in batches:
-            key, member = batch["key"].to_numpy(), batch["id"].to_numpy()
+            key, member = batch["key"].to_numpy(), batch["node"].to_numpy()
             starts = np.r_[True, key[1:] != key[:-1]]
             first = member[np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))]
             if key[0] == last_key:
@@ -195,13 +201,15 @@ def similar_documents(
             pairs = np.unique(np.stack([first, member], axis=1)[first != member], axis=0)
             yield pd.DataFrame(pairs, columns=["a", "b"])
 
-    filed = usable.join(copies, "id", "left_anti").select(F.explode("keys").alias("key"), "id")
-    together = filed.repartition("key").sortWithinPartitions("key", "id").mapInPandas(filed_together, "a long, b long")
+    # Sets are filed by content, so that copies need no join here, which would move all keys once more.
+    node = F.xxhash64("content").alias("node")
+    filed = usable.select(F.explode("keys").alias("key"), node)
+    together = filed.repartition("key").sortWithinPartitions("key", "node").mapInPandas(filed_together, "a long, b long")
     families = connected_components(spark, together, f"{folder}/families")
 
     # A family larger than a block is split by size band and hash; blocks of bands that can hold partners meet.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
-    members = usable.select("id", band.alias("band")).distinct().join(families.withColumnRenamed("node", "id"), "id")
+    members = contents.select(F.col("first").alias("id"), band.alias("band"), node).join(families, "node").drop("node").distinct()
     counts = members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("component").agg(F.sum("c").alias("all"), F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("c") / BLOCK).cast("int")))).alias("parts"))
     parts = lambda b: F.coalesce(F.element_at("parts", b), F.lit(0))
@@ -228,7 +236,8 @@ def similar_documents(
         found = links([np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent) if len(tile) > 1 else []
         return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]}) if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
 
-    gathered = source.join(placed, "id").mapInPandas(hashed, "id long, component long, tiles array<string>, hashes binary")
+    # The placed ones grow with the documents: never broadcast, so that small inputs foretell what large ones cost.
+    gathered = source.join(placed.hint("merge"), "id").mapInPandas(hashed, "id long, component long, tiles array<string>, hashes binary")
     similar = (
         gathered.select("id", "component", F.explode("tiles").alias("tile"), "hashes")
         .groupBy("component", "tile")
