@@ -108,17 +108,27 @@ def late_against_running_max(
 
 
 def first_arrival_from(
-    events: DataFrame, probes: DataFrame, event_time: str, arrival: str, probe_time: str, block_seconds: int = 3600
+    events: DataFrame,
+    probes: DataFrame,
+    event_time: str,
+    arrival: str,
+    probe_time: str,
+    block_seconds: int = 3600,
+    slot_seconds: int = 30,
 ) -> DataFrame:
     """For each probe, the earliest ``arrival`` among events whose ``event_time`` is at or after ``probe_time``.
 
-    Events and probes are cut into blocks of event time. Within a block, a
+    Probe times must be multiples of ``slot_seconds`` since the epoch. Events are first reduced to the earliest
+    arrival per slot, so the windows below run over a table that does not grow with the event rate.
+    Slots and probes are cut into blocks of event time. Within a block, a
     running minimum in descending time order reaches each probe; the minimum of
     all later blocks comes from a table with one row per block. Adds
     ``first_arrival`` to the probe rows (null when no event is that late).
     """
     unit = block_seconds * 1_000_000
-    ev = events.select(F.unix_micros(event_time).alias("_t"), F.col(arrival).alias("_arr"))
+    micros = F.unix_micros(event_time)
+    slot = micros - F.pmod(micros, F.lit(slot_seconds * 1_000_000))
+    ev = events.groupBy(slot.alias("_t")).agg(F.min(arrival).alias("_arr"))
     ev = ev.withColumn("_block", F.floor(F.col("_t") / F.lit(unit)))
     pr = probes.withColumn("_t", F.unix_micros(probe_time)).withColumn("_block", F.floor(F.col("_t") / F.lit(unit)))
     probe_cols = probes.columns

@@ -7,6 +7,8 @@ location.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +120,9 @@ def flag_latency(spark: SparkSession, base: str, watermark_seconds: int = WATERM
         "asset_id", "market_id", "window_start", "window_end", "price_range",
         (F.col("window_end") + F.expr(f"INTERVAL {int(watermark_seconds)} SECONDS")).alias("closes_from"),
     )
-    closed = windows.first_arrival_from(valid, flags, "event_ts", "broker_ts", "closes_from")
+    # Windows end on multiples of 30 seconds.
+    slot = math.gcd(30, int(watermark_seconds))
+    closed = windows.first_arrival_from(valid, flags, "event_ts", "broker_ts", "closes_from", slot_seconds=slot)
     return closed.select(
         "asset_id", "market_id", "window_start", "window_end", "price_range",
         F.col("first_arrival").alias("closed_at"),
