@@ -28,6 +28,11 @@ DROPPED_NAMES = set(
     " newsletter subscribe subscription signup popup modal overlay paywall sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager"
     " footer comment comments discussion respond disqus replies share sharing social related recommended widget toolbar login search skip".split()
 )
+#: Of these, what an article element can be without being the page's article: a comment, a teaser, an advert.
+OTHER_ARTICLES = set(
+    "ad ads adslot advert adverts advertisement sponsor sponsored promo promotion comment comments discussion respond disqus replies"
+    " related recommended widget".split()
+)
 ARTICLE_NAMES = set("article articlebody post entry story".split())
 
 
@@ -39,7 +44,27 @@ class Block(NamedTuple):
     text: str
 
 
-def _judge(tag: str, attributes: str, in_article: bool) -> tuple[int, bool]:
+class _Scope:
+    """An open element that changes a mark or drops text."""
+
+    __slots__ = ("tag", "depth", "mark", "dropped", "named", "parts")
+
+    def __init__(self, tag: str, mark: int, dropped: bool, named: tuple[int, ...], parts: tuple[int, ...]) -> None:
+        #: ``depth`` counts the nesting of the same tag; ``named`` and ``parts`` number the open elements that a name drops and that are marked.
+        self.tag, self.depth, self.mark, self.dropped, self.named, self.parts = tag, 1, mark, dropped, named, parts
+
+
+class _Part(NamedTuple):
+    """A marked element that a name drops, its own or that of an element around it."""
+
+    wrappers: tuple[int, ...]
+    #: It can be the page's article if what is left without it has this mark at most; -1 is nothing left.
+    beats: int
+
+
+def _judge(tag: str, attributes: str, in_article: bool) -> tuple[int, bool, bool, bool]:
+    """Mark, whether tag, role or style drop the element, whether its class or id does, and whether as another article."""
+    named = other = False
     mark, dropped = {"article": 3, "main": 2}.get(tag, 0), tag in DROPPED_TAGS or tag == "header" and not in_article
     if "=" in attributes or "hidden" in attributes:
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
@@ -47,27 +72,52 @@ def _judge(tag: str, attributes: str, in_article: bool) -> tuple[int, bool]:
         role = found.get("role", "").lower()
         hidden = found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes)
         if tag not in ("html", "body"):
-            dropped |= bool(names & DROPPED_NAMES) or role in DROPPED_ROLES or bool(hidden) or "header" in names and not in_article
+            dropped |= role in DROPPED_ROLES or bool(hidden)
+            # On an article or main element, words like "no-sidebar" tell of the layout around it.
+            other = bool(names & OTHER_ARTICLES)
+            named = other or not mark and role != "main" and (bool(names & DROPPED_NAMES) or "header" in names and not in_article)
         if role == "main":
             mark = max(mark, 2)
         if names & ARTICLE_NAMES or found.get("itemprop") == "articleBody":
             mark = max(mark, 1)
-    return mark, dropped
+    return mark, dropped, named, other
+
+
+def _lift(found: list[Block], where: list[_Scope], hidden: dict[int, _Part]) -> list[Block]:
+    """Take back what names drop, where that is the page's article or holds it.
+
+    ``where`` has the scope of each block. The longest part wins if it is longer than all that is left without it, so
+    comments and teasers stay dropped. Names keep their force beside the part and inside it.
+    """
+    level = max((b.mark for b in found if not b.dropped), default=-1)
+    length = {number: 0 for number, part in hidden.items() if level <= part.beats}
+    for block, scope in zip(found, where):
+        for number in scope.parts:
+            if number in length and not scope.dropped and scope.named == hidden[number].wrappers:
+                length[number] += len(block.text)
+    best = max(length, key=length.get, default=None)
+    if best is None or length[best] <= sum(len(b.text) for b in found if b.mark == level and not b.dropped):
+        return found
+    lifted = set(hidden[best].wrappers)
+    return [b._replace(dropped=s.dropped or not lifted.issuperset(s.named)) for b, s in zip(found, where)]
 
 
 def blocks(html: str) -> list[Block]:
     """All blocks with text, in page order. References are decoded, white space is one space."""
     found: list[Block] = []
+    where: list[_Scope] = []
     parts: list[str] = []
-    #: Open elements that change a mark or drop text: tag, nesting of the same tag in them, mark, dropped.
-    scopes: list[list] = []
-    mark, dropped, at = 0, False, 0
+    page = _Scope("", 0, False, (), ())
+    scopes: list[_Scope] = []
+    scope, at = page, 0
+    hidden: dict[int, _Part] = {}
 
     def flush() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            found.append(Block(mark, dropped, text))
+            found.append(Block(scope.mark, scope.dropped or bool(scope.named), text))
+            where.append(scope)
 
     tags = _TAG.finditer(html)
     for m in tags:
@@ -86,12 +136,12 @@ def blocks(html: str) -> list[Block]:
             parts.append(" ")
         if m[1]:
             for i in range(len(scopes) - 1, -1, -1):
-                if scopes[i][0] == tag:
-                    scopes[i][1] -= 1
-                    if scopes[i][1] == 0:
+                if scopes[i].tag == tag:
+                    scopes[i].depth -= 1
+                    if scopes[i].depth == 0:
                         flush()
                         del scopes[i:]
-                        mark, dropped = scopes[-1][2:] if scopes else (0, False)
+                        scope = scopes[-1] if scopes else page
                     break
             continue
         if tag in RAW:
@@ -100,20 +150,27 @@ def blocks(html: str) -> list[Block]:
             continue
         if tag in VOID or m[3].endswith("/") and tag not in BLOCKS:
             continue
-        own_mark, own_drop = _judge(tag, m[3], mark == 3)
-        if own_mark > mark or own_drop and not dropped:
+        mark, dropped, named, other = _judge(tag, m[3], scope.mark == 3)
+        if mark > scope.mark or (dropped or named) and not scope.dropped:
             flush()
-            mark, dropped = max(mark, own_mark), dropped or own_drop
-            scopes.append([tag, 1, mark, dropped])
+            # Elements are numbered by position; those named as another article have negative numbers.
+            around = (*scope.named, ~m.start() if other else m.start()) if named else scope.named
+            inside = scope.parts
+            if mark > scope.mark and around:
+                # What only a class or id marks is weak evidence.
+                beats = -1 if mark == 1 else mark - 1 if min(around) < 0 else 3
+                hidden[m.start()], inside = _Part(around, beats), (*inside, m.start())
+            scope = _Scope(tag, max(mark, scope.mark), dropped or scope.dropped, around, inside)
+            scopes.append(scope)
         else:
-            for scope in reversed(scopes):
-                if scope[0] == tag:
-                    scope[1] += tag != "p"
+            for outer in reversed(scopes):
+                if outer.tag == tag:
+                    outer.depth += tag != "p"
                     break
     rest = html[at:]
     parts.append(unescape(rest) if "&" in rest else rest)
     flush()
-    return found
+    return _lift(found, where, hidden) if hidden else found
 
 
 def article(found: list[Block]) -> list[str] | None:
