@@ -102,6 +102,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: id, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` (words).
 
@@ -109,12 +110,16 @@ def mix_sources(
     A null source is a source; null and empty texts have size 0 and are taken
     0 times. The same rows give the same copies however they are partitioned; rows that
     repeat an id and size are alike, so which of them is taken is not defined. An empty table gives an empty result.
+    ``row_col`` names a column of unique whole numbers that the result keeps, to tell rows of one id apart.
     """
     ship_package(spark)
     folder = run_folder(spark, "mixing")
     docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.size(words(text_or_empty(F.col(text_col)))).cast("long").alias("size")
-    ).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/sizes")
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        F.size(words(text_or_empty(F.col(text_col)))).cast("long").alias("size"),
+        (F.col(row_col).cast("long") if row_col else F.monotonically_increasing_id()).alias("row"),
+    ).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     source_targets(sizes, weights, share, most).write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
@@ -155,5 +160,11 @@ def mix_sources(
         result = result.withColumn("extra", F.lit(0))
     copies = F.when(F.col("size") > 0, F.col("sure") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("long")
     return result.withColumn("copies", copies).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        F.col("id").alias(id_col),
+        *([F.col("row").alias(row_col)] if row_col else []),
+        "size",
+        "source_size",
+        "target",
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
     )

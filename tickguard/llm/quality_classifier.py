@@ -105,9 +105,12 @@ def score_quality(
     max_rows: int = 5000,
     id_col: str = "doc_id",
     text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: id, ``held_out``, ``score`` (0 to 1, high is good), ``predicted`` (score >= ``threshold``).
 
+    ``row_col`` names a column of whole numbers, never null, that the result keeps, to tell rows of one id apart.
+
     Trains on at most ``max_rows`` labelled texts outside the held-out fifth of ids. Only the text enters a score;
     a null text counts as empty. Without labels every score is 0.5.
     """
@@ -125,8 +128,9 @@ def score_quality(
         for batch in batches:
             parts = [model.score(features(batch["text"][i : i + 512])) for i in range(0, len(batch), 512)]
             score = np.concatenate(parts) if parts else np.zeros(0)
-            yield pd.DataFrame({"id": batch["id"], "held_out": batch["held_out"], "score": score.astype(float), "predicted": (score >= threshold).astype("i4")})
+            yield batch.drop(columns="text").assign(score=score.astype(float), predicted=(score >= threshold).astype("i4"))
 
-    source = docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, score double, predicted int"
-    return source.mapInPandas(scored, schema).withColumnRenamed("id", id_col)
+    row = [F.col(row_col).cast("long").alias("row")] if row_col else []
+    source = docs.select(F.col(id_col).alias("id"), *row, held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, {'row long, ' if row_col else ''}held_out boolean, score double, predicted int"
+    return source.mapInPandas(scored, schema).withColumnsRenamed({"id": id_col, "row": row_col or "row"})
