@@ -1,11 +1,9 @@
-"""Exact duplicates through an extendible-hash index kept on shared files.
-
-Each text is filed under a 64-bit hash. The index directory doubles until no
-bucket holds more than ``capacity`` keys; only overfull buckets split, so a
-bucket is a range of key prefixes that one owner task can process. A key that
-several rows share is a chain: the owner compares the texts themselves, and each
-different text is a link of its own. Copies are counted before the shuffle, so a text that
-makes up a third of all rows costs its owner one row per task.
+"""Exact duplicates by grouping, with an extendible-hash index of the groups on shared files.
+
+Rows are grouped by a 64-bit hash and the text itself, so different texts of one hash stay
+apart. Copies are counted before the shuffle, so a text that makes up a third of all rows
+costs one row per task. The groups are then filed in buckets: the index directory doubles until
+no bucket holds more than ``capacity`` keys, and only overfull buckets split, so a bucket is a range of key prefixes.
 """
 
 from __future__ import annotations
