@@ -1,6 +1,7 @@
 """Jobs over a folder of tables: each reads what it needs and applies one operator with production settings.
 
-Tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``pages`` (page_id, url, html).
+Tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html)
+and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickguard.llm.exact_dedup import exact_duplicates
+from tickguard.llm.filter_audit import audit_filters
+from tickguard.llm.language_spans import identify_languages
 from tickguard.llm.main_text import main_text
 from tickguard.llm.mixing import mix_sources
 from tickguard.llm.ngram_join import similar_documents
@@ -20,6 +23,7 @@ from tickguard.llm.quality_classifier import score_quality
 from tickguard.llm.quality_rules import quality_rules
 from tickguard.llm.toxicity import score_toxicity
 from tickguard.llm.url_filter import UrlRule, url_filter
+from tickguard.llm.vector_codes import vector_codes
 from tickguard.llm.warc import read_warc, write_warc
 from tickguard.session import run_folder
 
@@ -91,3 +95,18 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is of good quality."""
     return score_quality(spark, table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding as eight bytes, with the error that leaves."""
+    return vector_codes(spark, table(spark, base, "embeddings"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, and of each stretch of it."""
+    return identify_languages(spark, table(spark, base, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove per language, in every order."""
+    return audit_filters(spark, table(spark, base, "documents"), table(spark, base, "labels"))
