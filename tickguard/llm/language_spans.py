@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +53,8 @@ BUCKETS = 1 << 15
 SCRIPT_SHARE = 0.01
 #: Most that one word can count against a language.
 WORD_LIMIT = 6.0
-#: Characters that are scored together.
-PIECE = 4_000_000
+#: Characters that are scored together; a longer text is labelled by itself.
+PIECE = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -241,6 +242,15 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(seen), pa.string()), "gram": seen, "n": of[seen]})
 
 
+def even_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts have about ``PIECE`` bytes together."""
+    group = pc.cumulative_sum(pc.binary_length(batch.column("text")).cast(pa.int64())).to_numpy() // PIECE
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(bounds, bounds[1:]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def train_languages(spark: SparkSession, rows: DataFrame, max_texts: int = 1000, max_languages: int = 500) -> LanguageModel:
     """Learn each language from the ``max_texts`` of its ``rows`` (id, text, lang) with the smallest hash of their id.
 
@@ -288,7 +298,7 @@ def identify_languages(
     model = train_languages(spark, rows.where(~every_fourth(F.col("id")) & F.col("id").isNotNull() & F.col("lang").isNotNull()))
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in even_parts(whole)):
             languages, scores, spans = label_texts(batch.column("text").to_pylist(), model, switch)
             columns = {"id": batch.column("id"), "held_out": batch.column("held_out"), "lang_pred": pa.array(languages, pa.string())}
             yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(scores, pa.float64()), "spans": spans})
