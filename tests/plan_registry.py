@@ -1,10 +1,10 @@
 """Find a job by its query name among the plan modules."""
 
 from tickguard.plans import (
-    accounting, batch, contract, detectors, feed, incremental, ingest, lake, marts, reports, stream,
+    accounting, batch, contract, detectors, feed, incremental, ingest, lake, markets, marts, reports, stream,
 )
 
-MODULES = (marts, reports, detectors, contract, ingest, lake, feed, stream, batch, incremental, accounting)
+MODULES = (marts, markets, reports, detectors, contract, ingest, lake, feed, stream, batch, incremental, accounting)
 
 
 def job(name: str):

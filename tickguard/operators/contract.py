@@ -48,7 +48,7 @@ _PARSED = T.ArrayType(
 )
 
 
-def _reread(name: str, kind: str) -> Column:
+def field_as(name: str, kind: str) -> Column:
     """One field of the record read again as another type: null when its JSON value is of another kind."""
     return F.from_json("raw_json", f"{name} {kind}").getField(name)
 
@@ -56,7 +56,7 @@ def _reread(name: str, kind: str) -> Column:
 def _scalar_text(name: str) -> Column:
     """A text field, unless its value is a JSON object or array (text may well start with a bracket too)."""
     text = F.col(f"_event.{name}")
-    nested = F.coalesce(_reread(name, "map<string,string>").isNotNull() | _reread(name, "array<string>").isNotNull(), F.lit(False))
+    nested = F.coalesce(field_as(name, "map<string,string>").isNotNull() | field_as(name, "array<string>").isNotNull(), F.lit(False))
     return F.when(F.substring(text, 1, 1).isin("{", "[") & nested, F.lit(None)).otherwise(text)
 
 
@@ -67,7 +67,7 @@ def _unquoted_number(name: str) -> Column:
     """
     number = F.col(f"_event.{name}")
     special = F.isnan(number) | (F.abs(number) == float("inf"))
-    return F.when(special & ~_reread(name, "string").startswith('"'), F.lit(None)).otherwise(number)
+    return F.when(special & ~field_as(name, "string").startswith('"'), F.lit(None)).otherwise(number)
 
 
 def _event_time(name: str) -> Column:
@@ -75,7 +75,7 @@ def _event_time(name: str) -> Column:
     with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
         F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 6))
     )
-    epoch = _reread(name, "bigint")
+    epoch = field_as(name, "bigint")
     return F.when(text.rlike(EVENT_TS_SHAPE), with_seconds.try_cast("timestamp")).when(
         text.rlike(r"^-?\d+$") & epoch.between(*EPOCH_RANGE), epoch.cast("timestamp")
     )

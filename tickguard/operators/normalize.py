@@ -269,6 +269,30 @@ def token_ids(payload: Column) -> Column:
     return json_list(_first_given(payload, "clobTokenIds", "clob_token_ids"))
 
 
+def listed_market(payload: Column) -> Column:
+    """The market a listing is about: ``conditionId``, else ``condition_id``."""
+    return J.as_text(_first_given(payload, "conditionId", "condition_id"))
+
+
+def listings(meta: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """What each listing says of its market: ``listing_id, fetched_at, market_id, question, closed`` and its ``tokens``."""
+    p = F.col("_p")
+    return meta.select("listing_id", "fetched_at", J.parse(F.col(payload_col)).alias("_p")).select(
+        "listing_id",
+        "fetched_at",
+        listed_market(p).alias("market_id"),
+        J.as_text(J.member(p, "question")).alias("question"),
+        _flag(p, "closed").alias("closed"),
+        F.transform(token_ids(p), J.as_text).alias("tokens"),
+    )
+
+
+def market_tokens(meta: DataFrame) -> DataFrame:
+    """The distinct tokens of every market, open or closed: ``market_id, asset_id``."""
+    tokens = listings(meta).select("market_id", F.explode("tokens").alias("asset_id"))
+    return tokens.where(F.col("market_id").isNotNull() & F.col("asset_id").isNotNull()).distinct()
+
+
 def active_tokens(meta: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Token ids of listings that are active and not closed, for the feed subscription."""
     p = J.parse(F.col(payload_col))
@@ -286,7 +310,7 @@ def flatten_resolutions(meta: DataFrame, payload_col: str = "payload") -> DataFr
     closed = meta.select("listing_id", p.alias("_p")).where(_flag(F.col("_p"), "closed"))
     shaped = closed.select(
         "listing_id",
-        J.as_text(_first_given(F.col("_p"), "conditionId", "condition_id")).alias("market_id"),
+        listed_market(F.col("_p")).alias("market_id"),
         json_list(J.member(F.col("_p"), "outcomes")).alias("_outcomes"),
         json_list(J.member(F.col("_p"), "outcomePrices")).alias("_prices"),
         token_ids(F.col("_p")).alias("_tokens"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickguard.schemas import PRICE_RANGE_THRESHOLD, WINDOW_DURATION, WINDOW_SLIDE
+from tickguard.schemas import MIN_VOLUME_HISTORY, PRICE_RANGE_THRESHOLD, VOLUME_Z_THRESHOLD, WINDOW_DURATION, WINDOW_SLIDE
 
 
 def traded_volume(event_type: str = "event_type", size: str = "size") -> Column:
@@ -59,6 +59,29 @@ def price_range_flags(stats: DataFrame, threshold: float = PRICE_RANGE_THRESHOLD
     )
 
 
+def volume_history(bars: DataFrame, min_bars: int = MIN_VOLUME_HISTORY) -> DataFrame:
+    """Mean and population deviation of each asset's bar volumes, over all markets: ``asset_id, mu, sigma``.
+
+    Bars without a volume, or with NaN, do not count. Assets with fewer than ``min_bars`` or no deviation are left out.
+    """
+    known = bars.where(F.col("volume").isNotNull() & ~F.isnan("volume"))
+    stats = known.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"), F.avg("volume").alias("mu"), F.stddev_pop("volume").alias("sigma"))
+    return stats.where((F.col("_n") >= min_bars) & (F.col("sigma") > 0)).select("asset_id", "mu", "sigma")
+
+
+def volume_bursts(stats: DataFrame, history: DataFrame, z_threshold: float = VOLUME_Z_THRESHOLD) -> DataFrame:
+    """Windows whose traded volume lies ``z_threshold`` deviations or more above the asset's ``history``.
+
+    Windows without a volume, or with NaN, never qualify.
+    """
+    scored = stats.join(history, "asset_id").withColumn("volume_z", (F.col("volume") - F.col("mu")) / F.col("sigma"))
+    return scored.where((F.col("volume_z") >= F.lit(z_threshold)) & ~F.isnan("volume_z")).select(
+        "asset_id", "market_id", "window_start", "window_end", "volume", "volume_z",
+        F.lit("volume_zscore").alias("rule"),
+        F.to_date("window_start").alias("window_date"),
+    )
+
+
 # Block size for running maxima over an ordered stream of records.
 RUNNING_BLOCK = 1 << 20
 

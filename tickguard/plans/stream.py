@@ -12,13 +12,21 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickguard.operators import contract
-from tickguard.operators import windows
+from tickguard.operators import contract, redrive, windows
 from tickguard.operators.windows import late_against_running_max
-from tickguard.plans.common import lake
-from tickguard.schemas import DLQ_SCHEMA, FLAGGED_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA, WATERMARK_SECONDS
+from tickguard.plans.common import bars, lake
+from tickguard.schemas import (
+    BURSTS_SCHEMA,
+    DLQ_SCHEMA,
+    FLAGGED_SCHEMA,
+    TOPIC_SCHEMA,
+    VALID_SCHEMA,
+    VOLUME_HISTORY_SCHEMA,
+    WATERMARK_SECONDS,
+)
 from tickguard.session import run_folder
 from tickguard.sources.lake import read_zone
+from tickguard.sources.sinks import build_once
 from tickguard.sources.topic import landed_stream
 from tickguard.streaming import jobs
 
@@ -60,6 +68,31 @@ def stream_flagged_sink(spark: SparkSession, base: str) -> DataFrame:
     return read_zone(spark, layout.zone("flagged"), FLAGGED_SCHEMA)
 
 
+def run_volume_bursts(spark: SparkSession, base: str, state: str, trigger: dict = jobs.REPLAY_TRIGGER, source: DataFrame | None = None) -> DataFrame:
+    """Flag volume bursts in the topic's windows; zone, checkpoint and volume history are kept below ``state``.
+
+    A restart over the same ``state`` goes on where the last run stopped, with the history that one began with.
+    """
+    tables = lake(spark, base)
+    history = build_once(spark, f"{state}/history", VOLUME_HISTORY_SCHEMA, lambda: windows.volume_history(bars(tables)))
+    records = landed_stream(spark, tables.path("event_topic"), TOPIC_SCHEMA) if source is None else source
+    jobs.await_all(spark, [jobs.start_burst_sink(records, history, f"{state}/bursts", f"{state}/checkpoint", trigger)])
+    return read_zone(spark, f"{state}/bursts", BURSTS_SCHEMA)
+
+
+def stream_volume_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Closed windows with far more traded volume than the asset's history in the lake suggests."""
+    return run_volume_bursts(spark, base, run_folder(spark, "volume-bursts"))
+
+
+def redrive_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Read the dead letters again, land those that now pass, and tell for each record what became of it."""
+    tables, run = lake(spark, base), run_folder(spark, "redrive")
+    letters = landed_stream(spark, tables.path("lake_dlq"), DLQ_SCHEMA)
+    jobs.await_all(spark, jobs.start_redrive(letters, jobs.LakeLayout(f"{run}/lake", f"{run}/checkpoints")))
+    return redrive.redrive_report(redrive.reread_dead_letters(tables.dlq))
+
+
 def zone_counts(spark: SparkSession, layout: jobs.LakeLayout) -> DataFrame:
     parts = [
         read_zone(spark, layout.zone(z), schema).select(F.lit(z).alias("zone"))

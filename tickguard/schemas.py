@@ -91,6 +91,19 @@ FLAGGED_SCHEMA = _struct(
         ("window_date", T.DateType()),
     )
 )
+BURSTS_SCHEMA = _struct(
+    (
+        ("asset_id", T.StringType()),
+        ("market_id", T.StringType()),
+        ("window_start", T.TimestampType()),
+        ("window_end", T.TimestampType()),
+        ("volume", T.DoubleType()),
+        ("volume_z", T.DoubleType()),
+        ("rule", T.StringType()),
+        ("window_date", T.DateType()),
+    )
+)
+VOLUME_HISTORY_SCHEMA = _struct((("asset_id", T.StringType()), ("mu", T.DoubleType()), ("sigma", T.DoubleType())))
 RESOLUTIONS_SCHEMA = _struct(
     (
         ("market_id", T.StringType()),

@@ -11,6 +11,9 @@ native file sink is exactly-once on restart:
   reaches the threshold, appended by ``window_date`` once the 2-minute
   watermark has closed them. Window state lives in the state store, sized by
   the watermark rather than by history.
+
+A fourth, optional query compares the volume of the same windows with each
+asset's history from the lake.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickguard.operators import contract, windows
-from tickguard.schemas import PRICE_RANGE_THRESHOLD, WATERMARK_DELAY
+from tickguard.operators import contract, redrive, windows
+from tickguard.schemas import PRICE_RANGE_THRESHOLD, VOLUME_Z_THRESHOLD, WATERMARK_DELAY
 
 LIVE_TRIGGER = {"processingTime": "60 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
@@ -90,6 +93,24 @@ def start_flagged_sink(
     return _start(flags, path, checkpoint, "window_date", trigger)
 
 
+def start_burst_sink(
+    records: DataFrame,
+    history: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict = LIVE_TRIGGER,
+    z_threshold: float = VOLUME_Z_THRESHOLD,
+    watermark: str = WATERMARK_DELAY,
+) -> StreamingQuery:
+    """Write closed windows whose volume is a burst against ``history`` (see ``windows.volume_history``), each once.
+
+    Windows are aggregated first and joined to the history afterwards, so the join sees a row per closed window. ``history``
+    should be a stored table: it then stays the same over restarts.
+    """
+    stats = windows.sliding_window_stats(contract.valid_events(gated(records)).withWatermark("event_ts", watermark))
+    return _start(windows.volume_bursts(stats, history, z_threshold), path, checkpoint, "window_date", trigger)
+
+
 @dataclass(frozen=True)
 class LakeLayout:
     """Where the stream job writes: a lake folder with one sub-folder per zone, and checkpoints."""
@@ -104,6 +125,20 @@ class LakeLayout:
         return f"{self.checkpoints}/{name}"
 
 
+def start_redrive(dead_letters: DataFrame, layout: LakeLayout, trigger: dict = REPLAY_TRIGGER) -> list[StreamingQuery]:
+    """Read a dead-letter zone again and land what now passes in a valid zone, the rest in a dead-letter zone.
+
+    The checkpoints remember which files of dead letters were read, so a later run lands only new ones and none twice, while
+    letters that repeat in the zone all land. ``layout`` must be the redrive's own: a stream's folder shows
+    readers the files of that stream only.
+    """
+    reread = redrive.reread_dead_letters(dead_letters)
+    return start_all([
+        lambda: _start(redrive.landing_events(reread), layout.zone("valid"), layout.checkpoint("valid"), "event_date", trigger),
+        lambda: _start(redrive.still_dead(reread), layout.zone("dlq"), layout.checkpoint("dlq"), "rejected_date", trigger),
+    ])
+
+
 def start_topic_to_lake(
     records: DataFrame,
     layout: LakeLayout,
