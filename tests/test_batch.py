@@ -1,14 +1,20 @@
 """The batch build and the ingest stream, end to end."""
 
 from collections import Counter
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from tickguard.operators import reports
 from tickguard.plans import batch
-from tickguard.schemas import FRAMES_SCHEMA
+from tickguard.plans.feed import RECORD_SCHEMA
+from tickguard.schemas import FRAMES_SCHEMA, RECONCILIATION_SCHEMA, RESOLUTIONS_SCHEMA
 from tickguard.sources.lake import Lake, read_zone
 from tickguard.sources.topic import land_in_order, replay_source
+from tickguard.sources.versions import read_version, was_written, write_version
 from tickguard.streaming import ingest
 from tickguard.streaming.jobs import REPLAY_TRIGGER, await_all
-from tickguard.plans.feed import RECORD_SCHEMA
 
 
 def test_empty_lake_builds_every_mart_empty_and_typed(spark, scratch):
@@ -22,7 +28,7 @@ def test_batch_cycle_is_repeatable_and_publishes_when_clean(spark, data_dir, scr
     second = sorted(map(tuple, batch.run_cycle(tables, f"{scratch}/s2", f"{scratch}/serve2").collect()))
     assert first == second
     assert {r[0] for r in first} == {"reject_rate", "violations", "agreement"}
-    published = spark.read.parquet(f"{scratch}/serve1/coherence")
+    published = batch.read_published(spark, f"{scratch}/serve1", "coherence")
     assert published.count() == spark.read.parquet(f"{scratch}/s1/marts/coherence").count()
 
 
@@ -46,15 +52,13 @@ def _copy_lake(spark, src, dst, valid=None):
 
 
 def test_failed_data_test_blocks_publishing(spark, data_dir, scratch):
-    from pyspark.sql import functions as F
-
     src = f"{data_dir}/sf0.001"
     # One made-up out-of-range price makes accepted_range fail.
     bad = spark.read.parquet(f"{src}/lake_valid.parquet")
     bad = bad.limit(1).withColumn("price", F.lit(1.5)).unionByName(bad)
     _copy_lake(spark, src, f"{scratch}/lake", valid=bad)
     batch.run_cycle(Lake(spark, f"{scratch}/lake"), f"{scratch}/state", f"{scratch}/serving").collect()
-    assert batch.read_built(spark, f"{scratch}/serving/coherence") is None
+    assert not was_written(spark, f"{scratch}/serving/coherence")
     assert spark.read.parquet(f"{scratch}/state/marts/coherence").count() > 0
 
 
@@ -63,7 +67,7 @@ def test_failed_refresh_keeps_the_last_snapshot(spark, data_dir, scratch):
     _copy_lake(spark, src, f"{scratch}/lake")
     tables = Lake(spark, f"{scratch}/lake")
     batch.run_cycle(tables, f"{scratch}/state", f"{scratch}/serving").collect()
-    before = sorted(map(tuple, spark.read.parquet(f"{scratch}/state/resolutions").collect()))
+    before = sorted(map(tuple, read_version(spark, f"{scratch}/state/resolutions", RESOLUTIONS_SCHEMA).collect()))
     # Made-up corrupt listings file: the refresh fails, the cycle goes on with the stored snapshot.
     import os
 
@@ -76,5 +80,45 @@ def test_failed_refresh_keeps_the_last_snapshot(spark, data_dir, scratch):
                 fh.write(b"PAR1 not really parquet PAR1")
     rows = batch.run_cycle(Lake(spark, broken), f"{scratch}/state", f"{scratch}/serving").collect()
     assert {r.metric for r in rows} == {"reject_rate", "violations", "agreement"}
-    after = sorted(map(tuple, spark.read.parquet(f"{scratch}/state/resolutions").collect()))
+    after = sorted(map(tuple, read_version(spark, f"{scratch}/state/resolutions", RESOLUTIONS_SCHEMA).collect()))
     assert after == before and before
+
+
+def test_a_failed_write_leaves_the_last_copy(spark, scratch):
+    rows = spark.createDataFrame([("m", "a", "Yes", 1)], RESOLUTIONS_SCHEMA)
+    read = lambda: [tuple(r) for r in read_version(spark, f"{scratch}/table", RESOLUTIONS_SCHEMA).collect()]
+    assert read() == [] and not was_written(spark, f"{scratch}/table")
+    write_version(rows, f"{scratch}/table")
+    # Fails in the middle of writing, when the first files are already there.
+    failing = rows.withColumn("won", F.raise_error(F.lit("disk full")).cast("long"))
+    with pytest.raises(Exception, match="disk full"):
+        write_version(rows.unionByName(failing), f"{scratch}/table")
+    assert read() == [("m", "a", "Yes", 1)]
+    write_version(rows.limit(0), f"{scratch}/table")
+    assert read() == []
+
+
+def test_failed_publishing_leaves_the_last_marts(spark, scratch):
+    built, serving = f"{scratch}/built", f"{scratch}/serving"
+    reasons = spark.createDataFrame([("negative size", 3)], "reject_reason string, n long")
+    reasons.write.parquet(f"{built}/dead_letter_reasons")
+    assert [tuple(r) for r in batch.publish(spark, built, serving).collect()] == [("dead_letter_reasons", 1)]
+    broken = f"{scratch}/broken/dead_letter_reasons"
+    reasons.write.parquet(broken)
+    for path in Path(broken).glob("*.parquet"):  # made-up damage to the data behind an intact footer
+        path.write_bytes(path.read_bytes()[:4] + b"\xff" * 40 + path.read_bytes()[44:])
+    with pytest.raises(Exception):
+        batch.publish(spark, f"{scratch}/broken", serving).collect()
+    assert [tuple(r) for r in batch.read_published(spark, serving, "dead_letter_reasons").collect()] == [("negative size", 3)]
+
+
+def test_dashboard_reads_published_marts_and_missing_ones_as_empty(spark, scratch):
+    write_version(spark.createDataFrame([("negative size", 3), ("bad event_id", 1)], "reject_reason string, n long"), f"{scratch}/dead_letter_reasons")
+    statuses = [("a", None, True, True, "BOTH")] * 3 + [("a", None, True, False, "STREAM_ONLY")]
+    write_version(spark.createDataFrame(statuses, RECONCILIATION_SCHEMA), f"{scratch}/reconciliation")
+    marts = {name: batch.read_published(spark, scratch, name) for name in batch.PUBLISHED_MARTS}
+    assert {tuple(r)[:2]: r.value for r in reports.dashboard_figures(marts).collect()} == {
+        ("kpi", "valid_events"): 0.0, ("kpi", "dead_lettered"): 0.0, ("kpi", "reject_rate"): 0.0, ("kpi", "violations"): 0.0,
+        ("kpi", "agreement"): 0.75, ("kpi", "mean_brier"): None, ("reject_reasons", "negative size"): 3.0,
+        ("reject_reasons", "bad event_id"): 1.0, ("reconciliation", "BOTH"): 3.0, ("reconciliation", "STREAM_ONLY"): 1.0,
+    }

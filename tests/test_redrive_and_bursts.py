@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.events import T0
 from tickguard.operators import contract, redrive, windows
 from tickguard.plans.stream import run_volume_bursts
-from tickguard.schemas import BURSTS_SCHEMA, DLQ_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA
+from tickguard.schemas import BURSTS_SCHEMA, DLQ_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA, VOLUME_HISTORY_SCHEMA
 from tickguard.sources.lake import read_zone
 from tickguard.sources.topic import land_in_order, replay_source
+from tickguard.sources.versions import read_version
 from tickguard.streaming import jobs
 
 AT = dt.datetime(2026, 6, 15, 13, 0)
@@ -106,7 +107,7 @@ def test_bursts_survive_a_restart(spark, data_dir, scratch):
     # Against a batch run over all windows, but for those that late records changed.
     valid = contract.valid_events(contract.reject_reason(contract.decode_events(topic)))
     closed = valid.agg(F.max("event_ts")).first()[0] - dt.timedelta(minutes=2)
-    history = spark.read.parquet(*[r.data for r in spark.read.parquet(f"{scratch}/whole/history/log").collect()])
+    history = read_version(spark, f"{scratch}/whole/history", VOLUME_HISTORY_SCHEMA)
     batch = windows.volume_bursts(windows.sliding_window_stats(valid), history).where(F.col("window_end") <= F.lit(closed))
     late = windows.late_against_running_max(contract.decode_events(topic), "record_id", "event_ts", 0).select("asset_id", "event_ts").collect()
     touched = {(r.asset_id, r.event_ts.replace(second=0, microsecond=0) + dt.timedelta(seconds=s)) for r in late for s in (-30, 0, 30)}

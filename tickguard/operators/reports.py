@@ -133,6 +133,30 @@ def health_scorecard(summary: DataFrame, coherence: DataFrame, agreement: DataFr
     return reject.unionByName(violations).unionByName(agree)
 
 
+def dashboard_figures(marts: dict[str, DataFrame]) -> DataFrame:
+    """All figures of the public dashboard, from its published marts alone: ``panel, item, value``.
+
+    Panel ``kpi`` always has its six figures, ``reject_reasons`` and ``reconciliation`` a row per reason and status. An empty
+    summary counts as 0 events; shares and means over nothing are null.
+    """
+    summary = marts["ingest_summary"].agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("double").alias(c) for c in ("valid_count", "dlq_count", "reject_rate")]
+    )
+    kpis = [
+        summary.select(F.stack(F.lit(3), F.lit("valid_events"), "valid_count", F.lit("dead_lettered"), "dlq_count", F.lit("reject_rate"), "reject_rate").alias("item", "value")),
+        marts["coherence"].agg(F.count_if("is_incoherent").alias("value")).select(F.lit("violations").alias("item"), "value"),
+        agreement_rate(marts["reconciliation"]).select(F.lit("agreement").alias("item"), F.col("agreement").alias("value")),
+        mean_brier(marts["calibration"]).select(F.lit("mean_brier").alias("item"), F.col("mean_brier").alias("value")),
+    ]
+    statuses = reconciliation_counts(marts["reconciliation"]).toDF("item", "value")
+    reasons = marts["dead_letter_reasons"].select(F.col("reject_reason").alias("item"), F.col("n").alias("value"))
+    panels = [("kpi", kpi) for kpi in kpis] + [("reject_reasons", reasons), ("reconciliation", statuses)]
+    first, *others = [df.select(F.lit(panel).alias("panel"), "item", F.col("value").cast("double").alias("value")) for panel, df in panels]
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
 def freshness(tables: dict[str, tuple[DataFrame, str]], now: Column, max_age: float = STALE_AFTER_SECONDS) -> DataFrame:
     """Per table: newest time, its age at ``now`` in seconds and whether it is older than ``max_age``.
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tickguard.operators import contract, marts, normalize, quality, reports
 from tickguard.plans.common import lake
-from tickguard.schemas import BARS_SCHEMA, RESOLUTIONS_SCHEMA
-from tickguard.session import run_folder, shared_root
+from tickguard.schemas import BARS_SCHEMA, RESOLUTIONS_SCHEMA, ZONE_SCHEMAS
+from tickguard.session import run_folder
 from tickguard.sources.lake import Lake, read_zone
 from tickguard.sources.sinks import read_built, replace_table
+from tickguard.sources.versions import read_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +40,10 @@ PUBLISHED_MARTS = ("coherence", "calibration", "reconciliation", "ingest_summary
 def refresh_resolutions_snapshot(tables: Lake, out: str) -> DataFrame:
     """Replace the resolutions snapshot at ``out`` from the market listings; returns the stored rows.
 
-    An overwrite removes the old files before its job runs, so the new rows are
-    first materialised with a reliable checkpoint in the shared folder: a
-    listing table that cannot be read fails here and leaves the stored
-    snapshot as it was.
+    When reading the listings or writing fails, the last snapshot stays.
     """
-    shared_root(tables.spark)
-    fresh = normalize.resolutions(normalize.flatten_resolutions(tables.meta)).checkpoint(eager=True)
-    replace_table(fresh, out)
-    return read_zone(tables.spark, out, RESOLUTIONS_SCHEMA)
+    write_version(normalize.resolutions(normalize.flatten_resolutions(tables.meta)), out)
+    return read_version(tables.spark, out, RESOLUTIONS_SCHEMA)
 
 
 def build_marts(tables: Lake, resolutions: DataFrame, out: str) -> dict[str, str]:
@@ -70,17 +66,20 @@ def build_marts(tables: Lake, resolutions: DataFrame, out: str) -> dict[str, str
     return paths
 
 
-def mart_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows of each written mart, counted in one job over their union."""
-    parts = [spark.read.parquet(p).select(F.lit(name).alias("mart")) for name, p in paths.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+def mart_counts(spark: SparkSession, marts_by_name: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each mart, counted in one job over their union."""
+    names = spark.createDataFrame([(n,) for n in marts_by_name], "mart string")
+    union = names.limit(0)
+    for name, df in marts_by_name.items():
+        union = union.unionByName(df.select(F.lit(name).alias("mart")))
     counts = union.groupBy("mart").agg(F.count(F.lit(1)).alias("rows"))
-    names = spark.createDataFrame([(n,) for n in paths], "mart string")
     return names.join(counts, "mart", "left").select("mart", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+def stored(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def tests_over(spark: SparkSession, tables: Lake, paths: dict[str, str]) -> DataFrame:
     return quality.data_tests(
         contract.stage_events(tables.valid),
@@ -101,11 +100,16 @@ def tested(spark: SparkSession, tables: Lake, paths: dict[str, str], out: str) -
     return passed
 
 
+def read_published(spark: SparkSession, serving: str, name: str) -> DataFrame:
+    """A mart as last published to ``serving``, with its declared columns; empty if it never was."""
+    return read_version(spark, f"{serving}/{name}", ZONE_SCHEMAS[name])
+
+
 def publish(spark: SparkSession, built: str, dest: str, names=PUBLISHED_MARTS) -> DataFrame:
-    """Copy built marts from ``built`` to ``dest`` (any Hadoop URI), replacing earlier copies.
+    """Copy built marts from ``built`` to ``dest`` (any Hadoop URI), each in place of its last copy.
 
-    A mart that was never built is skipped. Returns rows per exported mart, read
-    back from the destination.
+    Readers see the last copy until the new one is whole (see ``read_published``). A mart that was never built is
+    skipped. Returns rows per exported mart, read back from the destination.
     """
     exported = {}
     for name in names:
@@ -113,8 +117,8 @@ def publish(spark: SparkSession, built: str, dest: str, names=PUBLISHED_MARTS) -
         if df is None:
             log.info("mart %s is not built yet; skipped", name)
             continue
-        replace_table(df, f"{dest}/{name}")
-        exported[name] = f"{dest}/{name}"
+        write_version(df, f"{dest}/{name}")
+        exported[name] = read_published(spark, dest, name)
     if not exported:
         return spark.createDataFrame([], "mart string, rows bigint")
     return mart_counts(spark, exported)
@@ -135,19 +139,23 @@ def lake_to_marts(spark: SparkSession, base: str) -> DataFrame:
     resolutions = refresh_resolutions_snapshot(tables, f"{run}/resolutions")
     paths = build_marts(tables, resolutions, f"{run}/marts")
     tested(spark, tables, paths, f"{run}/data_tests")
-    return mart_counts(spark, paths)
+    return mart_counts(spark, stored(spark, paths))
 
 
-def publish_marts(spark: SparkSession, base: str) -> DataFrame:
-    """Build the marts, then export the dashboard marts to the serving folder if every data test passes."""
-    tables = lake(spark, base)
-    run = run_folder(spark, "publish-marts")
+def publish_to(tables: Lake, run: str) -> DataFrame:
+    """Build the marts below ``run``, then export those of the dashboard to its serving folder if every data test passes."""
+    spark = tables.spark
     resolutions = refresh_resolutions_snapshot(tables, f"{run}/resolutions")
     paths = build_marts(tables, resolutions, f"{run}/marts")
     names = PUBLISHED_MARTS if tested(spark, tables, paths, f"{run}/data_tests") else ()
     return publish(spark, f"{run}/marts", f"{run}/serving", names)
 
 
+def publish_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Build, test and publish the marts of the dashboard; rows per published mart."""
+    return publish_to(lake(spark, base), run_folder(spark, "publish-marts"))
+
+
 def run_cycle(tables: Lake, state: str, serving: str) -> DataFrame:
     """One batch cycle over ``state`` (snapshot and marts) that publishes to ``serving`` when tests pass.
 
@@ -158,10 +166,9 @@ def run_cycle(tables: Lake, state: str, serving: str) -> DataFrame:
     snapshot = f"{state}/resolutions"
     try:
         resolutions = refresh_resolutions_snapshot(tables, snapshot)
-        resolutions.limit(1).collect()
     except Exception as err:
         log.warning("resolutions refresh failed (%s); keeping the last snapshot", err)
-        resolutions = read_zone(spark, snapshot, RESOLUTIONS_SCHEMA)
+        resolutions = read_version(spark, snapshot, RESOLUTIONS_SCHEMA)
     paths = build_marts(tables, resolutions, f"{state}/marts")
     if tested(spark, tables, paths, f"{state}/data_tests"):
         publish(spark, f"{state}/marts", serving).collect()
@@ -177,3 +184,10 @@ def batch_cycle(spark: SparkSession, base: str) -> DataFrame:
     """One scheduled batch cycle over the lake; returns the health scorecard."""
     run = run_folder(spark, "batch-cycle")
     return run_cycle(lake(spark, base), f"{run}/state", f"{run}/serving")
+
+
+def marts_to_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Build and publish the marts, then read the published copies back for the figures of the dashboard."""
+    run = run_folder(spark, "dashboard")
+    publish_to(lake(spark, base), run)
+    return reports.dashboard_figures({name: read_published(spark, f"{run}/serving", name) for name in PUBLISHED_MARTS})

@@ -26,8 +26,8 @@ from tickguard.schemas import (
 )
 from tickguard.session import run_folder
 from tickguard.sources.lake import read_zone
-from tickguard.sources.sinks import build_once
 from tickguard.sources.topic import landed_stream
+from tickguard.sources.versions import build_once
 from tickguard.streaming import jobs
 
 def _run(spark: SparkSession, base: str, zones: tuple[str, ...], running: dict | None = None, progress: dict | None = None) -> jobs.LakeLayout:
