@@ -4,7 +4,7 @@ import datetime as dt
 
 from tickguard.schemas import VALID_SCHEMA
 
-T0 = dt.datetime(2026, 6, 15, 12, 0, 0)
+T0 = dt.datetime(2031, 3, 2, 12, 0, 0)
 
 
 # Made-up canonical events for the tests.

@@ -33,7 +33,7 @@ CASES = [
     (record(size=None), None, []),
     (record(event_type="explosion"), "bad event_type", ["event_type not in ['book', 'quote', 'trade']"]),
     (record(side="sideways"), None, ["side not in ['buy', 'sell']"]),
-    (record(event_ts="2026-06-15T12:00:00Z"), None, []),
+    (record(event_ts="2031-03-02T12:00:00Z"), None, []),
     (record(event_type=ABSENT), None, ["missing required field: event_type"]),
     (record(size="big"), None, ["size is not numeric"]),
     (record(price="0.5"), "price outside [0,1]", ["price is not numeric"]),
@@ -64,21 +64,21 @@ def test_gate_and_strict_cases(spark):
 
 def test_decode_is_permissive_per_field(spark):
     t = topic(spark, [record(price="0.5", event_ts=1777913595), "not json", record(outcome=None),
-                      record(event_ts="2026-06-15"), record(event_ts="2026-06-15T12:00:00"),
-                      record(event_ts="2026-06-15T14:00:00.5+02:00"), record(price=float("nan"))])
+                      record(event_ts="2031-03-02"), record(event_ts="2031-03-02T12:00:00"),
+                      record(event_ts="2031-03-02T14:00:00.5+02:00"), record(price=float("nan"))])
     rows = {r.record_id: r for r in contract.decode_events(t).collect()}
     assert rows[0].price is None and rows[0].event_id == BASE["event_id"]
     assert str(rows[0].event_ts) == "2026-05-04 16:53:15"
     assert all(rows[1][c] is None for c in contract.EVENT_COLUMNS)
     assert rows[1].raw_json == "not json"
     assert rows[3].event_ts is None and rows[4].event_ts is None
-    assert str(rows[5].event_ts) == "2026-06-15 12:00:00.500000"
+    assert str(rows[5].event_ts) == "2031-03-02 12:00:00.500000"
     assert rows[6].price != rows[6].price and rows[6].event_id == BASE["event_id"]
 
 
 def test_schema_audit(spark):
     values = [record(), record(extra=1, side="sideways"), "[1]", record(event_type=None, price=2, size=None),
-              record(source=ABSENT, event_ts="2026-06-15 12:00:00")]
+              record(source=ABSENT, event_ts="2031-03-02 12:00:00")]
     got = sorted(
         (r.record_id, r.field or "", r.keyword) for r in contract.contract_violations(topic(spark, values)).collect()
     )

@@ -1,26 +1,32 @@
-"""Detector cases: fires, stays quiet, lacks data."""
+"""Detector rules at their edges, and the trailing range against a plain scan."""
 
+import collections
 import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.events import T0, ev, valid
-from tickguard.operators import detectors
+from tickguard.operators import detectors, marts
+from tickguard.schemas import BARS_SCHEMA
 
 # Ticks, bars and prices below are made up for the tests.
-BAR_SCHEMA = "market_id string, asset_id string, minute timestamp, ticks bigint, price_range double, volume double, last_price double"
 
 
-def last_tick_flag(spark, prices):
-    ticks = valid(spark, [ev("0xtok", 10 * i, p) for i, p in enumerate(prices)])
-    rows = detectors.trailing_price_range(ticks).collect()
-    last = T0 + dt.timedelta(seconds=10 * (len(prices) - 1))
-    return [r for r in rows if r.event_ts == last]
+def at(seconds):
+    return T0 + dt.timedelta(seconds=seconds)
 
 
-def test_trailing_range(spark):
-    [flag] = last_tick_flag(spark, [0.31, 0.12, 0.44])
-    assert flag.score == 0.32 and flag.detail == "price moved 0.320 in 60s" and flag.rule == "price_range"
-    assert last_tick_flag(spark, [0.30, 0.33, 0.28]) == []
-    assert last_tick_flag(spark, [0.5]) == []
+def test_each_tick_is_judged_by_what_came_before_it(spark):
+    # Two ticks share an instant and see each other; the swing back is over a minute after the low price.
+    rows = [ev("x", 0, 0.25), ev("x", 20, 0.375, market="other"), ev("x", 20, 0.5), ev("x", 75, 0.375), ev("x", 81, 0.25), ev("alone", 5, 1.0)]
+    got = detectors.trailing_price_range(valid(spark, rows)).collect()
+    assert sorted((r.event_ts, r.score, r.detail) for r in got) == [
+        (at(20), 0.25, "price moved 0.250 in 60s"), (at(20), 0.25, "price moved 0.250 in 60s"),
+    ]
+    lower = detectors.trailing_price_range(valid(spark, rows), max_range=0.125).collect()
+    assert collections.Counter(r.event_ts for r in lower) == {at(20): 2, at(75): 1, at(81): 1}
 
 
 def test_trailing_range_window_edges_and_buckets(spark):
@@ -33,61 +39,62 @@ def test_trailing_range_window_edges_and_buckets(spark):
         assert {(r.asset_id, r.event_ts) for r in same.collect()} == got
 
 
-def test_range_at_instant_counts_later_rows(spark):
-    rows = [ev("a", 0, 0.5), ev("a", 50, 0.52), ev("a", 500, 0.9)]
-    now = T0 + dt.timedelta(seconds=55)
-    from pyspark.sql import functions as F
-    got = detectors.price_range_at(valid(spark, rows), F.lit(now)).collect()
-    assert [(r.asset_id, r.score) for r in got] == [("a", 0.4)]
-    assert detectors.price_range_at(valid(spark, rows)).collect() == []
+def test_instant_has_no_upper_bound_and_needs_two_recent_rows(spark):
+    ticks = valid(spark, [ev("x", 0, 0.0), ev("x", 61, 0.5), ev("x", 9000, 0.75), ev("y", 0, 0.0), ev("y", 61, 0.5)])
+    assert [(r.asset_id, r.score) for r in detectors.price_range_at(ticks, F.lit(at(120))).collect()] == [("x", 0.25)]
+    # Without an instant, each asset's own last row counts: one recent row each.
+    assert detectors.price_range_at(ticks).collect() == []
+    assert {r.asset_id for r in detectors.price_range_at(ticks, F.lit(at(60))).collect()} == {"x", "y"}
 
 
-def bars(spark, volumes, asset="a"):
-    rows = [("m", asset, T0 + dt.timedelta(minutes=i), 1, 0.0, float(v), 0.5) for i, v in enumerate(volumes)]
-    return spark.createDataFrame(rows, BAR_SCHEMA)
+def bars(spark, volumes, market="m"):
+    return spark.createDataFrame([(market, "x", at(60 * i), 1, 0.0, v, 0.5) for i, v in enumerate(volumes)], BARS_SCHEMA)
 
 
-def test_prior_volume_zscore(spark):
-    series = [40, 60, 40, 60, 40, 60, 400]
-    got = detectors.prior_volume_zscore(bars(spark, series)).collect()
-    assert [(r.score, r.detail) for r in got] == [(35.0, "volume 400 is 35.0σ above mean 50")]
-    assert detectors.prior_volume_zscore(bars(spark, series[:-1] + [55])).collect() == []
-    assert detectors.prior_volume_zscore(bars(spark, [100, 1000])).collect() == []
-    latest = detectors.latest_volume_zscore(bars(spark, series)).collect()
-    assert [(r.asset_id, r.score) for r in latest] == [("a", 35.0)]
+@pytest.mark.parametrize("volumes,scores", [
+    ([0.0, 8.0, 0.0, 8.0, 4.0, 4.0, 14.0], [3.06]),  # 10 above a mean of 4, in deviations of the square root of 32/3
+    ([2.0, 2.0, 2.0, 2.0, 2.0, 90.0], []),  # no deviation, no score
+    ([0.0, 8.0, 0.0, 8.0, 90.0], []),  # four earlier bars
+    ([0.0, 8.0, None, float("nan"), 0.0, 8.0, 90.0], []),  # unusable bars are no history
+    ([0.0, 8.0, 0.0, 8.0, 0.0, 8.0, 16.0, 4.0], [3.0]),  # exactly three deviations; the last bar is quiet
+])
+def test_volume_against_earlier_bars(spark, volumes, scores):
+    table = bars(spark, volumes)
+    assert [r.score for r in detectors.prior_volume_zscore(table).collect()] == scores
+    last_fires = bool(scores) and volumes[-1] == max(volumes)
+    assert [r.score for r in detectors.latest_volume_zscore(table).collect()] == (scores if last_fires else [])
 
 
-def test_whole_history_zscore_does_not_fire_on_short_series(spark):
-    from tickguard.operators import marts
-    assert marts.volume_anomalies(bars(spark, [40, 60, 40, 60, 40, 60, 400])).collect() == []
-    long = [100, 101, 99, 100, 102, 98, 100, 101, 99, 100, 100, 1000]
-    assert [r.volume for r in marts.volume_anomalies(bars(spark, long)).collect()] == [1000.0]
+def test_earlier_bars_are_ordered_by_minute_then_market(spark):
+    both = bars(spark, [0.0, 8.0, 0.0, 8.0, 0.0, 8.0]).unionByName(bars(spark, [None] * 5 + [40.0], market="z"))
+    assert [(r.market_id, r.score, r.detail) for r in detectors.prior_volume_zscore(both).collect()] == [("z", 9.0, "volume 40 is 9.0σ above mean 4")]
 
 
-def latest(spark, prices):
-    rows = [ev(f"t{i}", 0, p, market="mk") for i, p in enumerate(prices)]
-    return detectors.snapshot_coherence(detectors.latest_prices(valid(spark, rows))).collect()
+def test_outlier_inflates_its_own_deviation_over_the_whole_history(spark):
+    # Of n equal bars and one outlier, the outlier's score is the square root of n.
+    assert marts.volume_anomalies(bars(spark, [1.0] * 8 + [50.0])).collect() == []
+    assert [(r.volume, r.volume_z) for r in marts.volume_anomalies(bars(spark, [1.0] * 16 + [50.0])).collect()] == [(50.0, 4.0)]
 
 
-def test_snapshot_coherence(spark):
-    [f] = latest(spark, [0.75, 0.45])
-    assert f.score == 0.2 and f.detail == "outcomes sum to 1.200 (off by +0.200)"
-    assert latest(spark, [0.81, 0.19]) == []
-    [g] = latest(spark, [0.4, 0.4, 0.4])
-    assert g.score == 0.2
-    assert latest(spark, [0.62]) == []
+@pytest.mark.parametrize("prices,scores", [
+    ([0.5, 0.25], [-0.25]),
+    ([0.5, 0.515625], []),  # within the tolerance
+    ([0.5, 0.5, 0.0, 0.0625], [0.0625]),
+    ([0.125], []),  # nothing to compare with
+])
+def test_latest_prices_of_a_market_add_up(spark, prices, scores):
+    rows = [ev(f"o{i}", 7 * i, p) for i, p in enumerate(prices)] + [ev("o0", -9, 0.99)]
+    got = detectors.snapshot_coherence(detectors.latest_prices(valid(spark, rows))).collect()
+    assert [r.score for r in got] == scores
 
 
-def test_latest_price_ties(spark):
-    rows = [ev("a", 0, 0.3, event_id="aaaaaa"), ev("a", 0, 0.2, event_id="bbbbbb"), ev("a", -5, 0.9)]
-    [r] = detectors.latest_prices(valid(spark, rows)).collect()
-    assert r.price == 0.3
+def test_latest_price_settles_ties_by_id_then_price(spark):
+    rows = [ev("x", 3, p, event_id=i) for i, p in (("bb", 0.1), ("ab", 0.9), ("ab", 0.8))] + [ev("x", 3, 0.4, market="other"), ev("x", 2, 0.0, event_id="aa")]
+    got = {r.market_id: (r.last_ts, r.price) for r in detectors.latest_prices(valid(spark, rows)).collect()}
+    assert got == {"m": (at(3), 0.8), "other": (at(3), 0.4)}
 
 
 def test_trailing_range_matches_a_brute_force_scan(spark, data_dir):
-    import collections
-    import random
-
     rng = random.Random(7)
     rows = []
     for k in range(600):

@@ -29,9 +29,9 @@ def test_boundary_swing_is_stream_only_for_its_minute(spark):
     rows = [ev("a", 50, 0.50, market="m"), ev("a", 70, 0.70, market="m")]
     events = valid(spark, rows)
     flags = windows.price_range_flags(windows.sliding_window_stats(events))
-    assert [str(r.window_start) for r in flags.collect()] == ["2026-06-15 12:00:30"]
+    assert [str(r.window_start) for r in flags.collect()] == ["2031-03-02 12:00:30"]
     rec = marts.reconciliation(flags.select(*FLAGGED_SCHEMA.fieldNames()), marts.price_minutely(events)).collect()
-    assert [(str(r.minute), r.reconciliation_status) for r in rec] == [("2026-06-15 12:00:00", "STREAM_ONLY")]
+    assert [(str(r.minute), r.reconciliation_status) for r in rec] == [("2031-03-02 12:00:00", "STREAM_ONLY")]
 
 
 def test_brier_score(spark):
@@ -48,8 +48,8 @@ def test_coherence_boundary_is_decided_in_doubles_and_coherent_rows_stay(spark):
             ev("y", 121, 0.52, market="m"), ev("n", 121, 0.50, market="m")]
     got = sorted((str(r.minute), r.outcome_sum, r.deviation, r.is_incoherent)
                  for r in marts.coherence(marts.price_minutely(valid(spark, rows))).collect())
-    assert got == [("2026-06-15 12:00:00", 1.03, 0.03, True), ("2026-06-15 12:01:00", 1.0, 0.0, False),
-                   ("2026-06-15 12:02:00", 1.02, 0.02, False)]
+    assert got == [("2031-03-02 12:00:00", 1.03, 0.03, True), ("2031-03-02 12:01:00", 1.0, 0.0, False),
+                   ("2031-03-02 12:02:00", 1.02, 0.02, False)]
 
 
 def test_empty_lake(spark):

@@ -1,6 +1,7 @@
 """Frames to events: the documented cases, and a row-by-row check over whole tables."""
 
 import datetime as dt
+import hashlib
 import json
 from collections import Counter
 
@@ -23,70 +24,92 @@ def events_of(spark, raws):
     return [r.asDict() for r in normalize.normalize_messages(msgs).orderBy("frame_id", "msg_pos", "ev_pos").collect()]
 
 
-def test_trade(spark):
-    msg = {"event_type": "last_trade_price", "market": "market-7", "asset_id": "token-71", "price": "0.27",
-           "size": "9", "side": "BUY", "outcome": "Rain", "timestamp": "1900000000000"}
-    [ev] = events_of(spark, [json.dumps(msg)])
-    assert ev["event_type"] == "trade" and ev["price"] == 0.27 and ev["size"] == 9.0 and ev["side"] == "buy"
-    assert ev["event_id"] == "f5a9e0914f66723a"
-    assert ev["event_ts"] == "2030-03-17T17:46:40+00:00"
-    assert ev["source"] == "ws_market" and ev["market_id"] == "market-7"
-
-
-def test_quotes_share_ids_across_change_keys(spark):
-    under_changes = {"event_type": "price_change", "market": "market-7", "timestamp": "1900000000000",
-                     "changes": [{"asset_id": "token-71", "price": "0.83"}, {"asset_id": "token-72", "price": "0.17"}]}
-    under_price_changes = {"event_type": "price_change", "market": "market-7", "timestamp": "1900000000000",
-                           "price_changes": [{"asset_id": "token-71", "price": "0.83", "size": "100", "side": "BUY"},
-                                             {"asset_id": "token-72", "price": "0.17", "size": "100", "side": "SELL"}]}
-    a = events_of(spark, [json.dumps(under_changes)])
-    b = events_of(spark, [json.dumps(under_price_changes)])
-    assert len({e["event_id"] for e in a}) == 2
-    assert [e["event_id"] for e in b] == [e["event_id"] for e in a]
-    assert a[0]["size"] is None and a[0]["side"] is None
-    assert [e["side"] for e in b] == ["buy", "sell"]
-
-
-def test_book_takes_first_bid_and_empty_book_has_no_price(spark):
-    book = {"event_type": "book", "market": "m", "asset_id": "a", "timestamp": "1900000000000",
-            "bids": [{"price": "0.11", "size": "1"}, {"price": "0.13", "size": "1"}]}
-    empty = {"event_type": "book", "market": "m", "asset_id": "a", "timestamp": "1900000000000", "bids": [],
-             "buys": []}
-    buys = {"event_type": "book", "market": "m", "asset_id": "a", "timestamp": "1900000000000", "bids": [],
-            "buys": [{"price": "0.45"}]}
-    got = events_of(spark, [json.dumps(book), json.dumps(empty), json.dumps(buys)])
-    assert [e["price"] for e in got] == [0.11, None, 0.45]
-    assert got[0]["size"] is None and got[0]["side"] is None
-
-
-def test_times_and_market_fallbacks(spark):
-    base = {"event_type": "last_trade_price", "asset_id": "a", "price": "0.5", "size": "1", "side": ""}
-    cases = [
-        dict(base, market="", condition_id="c1", timestamp=""),
-        dict(base, condition_id="c2"),
-        dict(base, market="m3", timestamp="2026-05-05T10:00:00Z"),
-        dict(base, market="m4", timestamp="n/a"),
-        dict(base, market="m5", timestamp="1777913595000"),
+def fields(event, *names):
+    return tuple(event[name] for name in names)
+
+
+def short_id(*parts):
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def test_every_change_gives_a_quote_whatever_it_lacks(spark):
+    changes = [
+        {"asset_id": "north", "price": ".5", "size": "1e3", "side": "Sell", "outcome": "Snow"},
+        {"asset_id": "north", "price": "half", "size": ""},
+        {"price": 0.125, "side": ""},
+        "no object",
     ]
-    got = events_of(spark, [json.dumps(c) for c in cases])
-    assert [e["market_id"] for e in got] == ["c1", "c2", "m3", "m4", "m5"]
-    assert [e["event_ts"] for e in got] == [
-        "2026-05-05T12:00:00.123456+00:00", "2026-05-05T12:00:00.123456+00:00",
-        "2026-05-05T10:00:00Z", "n/a", "2026-05-04T16:53:15+00:00",
+    quotes = events_of(spark, [json.dumps({"event_type": "price_change", "condition_id": "pool", "timestamp": "5", "changes": changes})])
+    assert [fields(q, "ev_pos", "asset_id", "price", "size", "side", "outcome") for q in quotes] == [
+        (0, "north", 0.5, 1000.0, "sell", "Snow"),
+        (1, "north", None, None, None, None),
+        (2, None, 0.125, None, None, None),
+        (3, None, None, None, None, None),
     ]
-    assert all(e["side"] is None for e in got)
+    assert {fields(q, "event_type", "market_id", "event_ts") for q in quotes} == {("quote", "pool", "1970-01-01T00:00:00.005000+00:00")}
+    ids = [("north", "5", ".5"), ("north", "5", "half"), ("None", "5", "0.125"), ("None", "5", "None")]
+    assert [q["event_id"] for q in quotes] == [short_id(*parts) for parts in ids]
+
+
+@pytest.mark.parametrize("lists,prices", [
+    ({"price_changes": [], "changes": [{"price": "0.9"}]}, []),
+    ({"price_changes": None, "changes": [{"price": "0.9"}]}, []),
+    ({"changes": [{"price": "0.9"}, {"price": "0.8"}]}, [0.9, 0.8]),
+    ({"price_changes": [{"price": "0.7"}], "changes": [{"price": "0.9"}]}, [0.7]),
+])
+def test_other_list_of_changes_counts_only_if_the_first_is_absent(spark, lists, prices):
+    assert [e["price"] for e in events_of(spark, [json.dumps({"event_type": "price_change", **lists})])] == prices
+
+
+@pytest.mark.parametrize("levels,price", [
+    ({"bids": [{"price": "0.05"}, {"price": "0.31"}], "buys": [{"price": "0.6"}]}, 0.05),
+    ({"bids": None, "buys": [{"price": "0.6"}]}, 0.6),
+    ({"bids": [], "asks": [{"price": "0.7"}]}, None),
+    ({"bids": [{"size": "4"}, {"price": "0.31"}]}, None),
+])
+def test_book_is_priced_at_the_bid_listed_first(spark, levels, price):
+    message = {"event_type": "book", "market": "pool", "asset_id": "south", "size": "4", "side": "BUY", **levels}
+    [book] = events_of(spark, [json.dumps(message)])
+    assert fields(book, "event_type", "price", "size", "side") == ("book", price, None, None)
+    assert book["event_id"] == short_id("south", "None", "book")
+
+
+def test_trade_id_holds_the_size_as_written(spark):
+    sizes = ["2", "2.0", None]
+    trades = events_of(spark, [json.dumps([{"event_type": "last_trade_price", "asset_id": "s", "price": "1", "size": size, "timestamp": 7} for size in sizes])])
+    assert [fields(t, "msg_pos", "size", "event_id") for t in trades] == [
+        (0, 2.0, short_id("s", "7", "1", "2")), (1, 2.0, short_id("s", "7", "1", "2.0")), (2, None, short_id("s", "7", "1", "None")),
+    ]
+
+
+@pytest.mark.parametrize("stamp,expected", [
+    (None, "2026-05-05T12:00:00.123456+00:00"),
+    ("", "2026-05-05T12:00:00.123456+00:00"),
+    ("-1", "1969-12-31T23:59:59.999000+00:00"),
+    ("next week", "next week"),
+    ("1.5", "1.5"),
+])
+def test_event_time_of_odd_stamps(spark, stamp, expected):
+    [event] = events_of(spark, [json.dumps({"event_type": "book", "timestamp": stamp})])
+    assert event["event_ts"] == expected
+
+
+def test_empty_market_gives_way_to_the_condition(spark):
+    markets = [{"market": "", "condition_id": "pool"}, {"market": None, "condition_id": "pool"}, {"market": " ", "condition_id": "pool"}, {"market": ""}]
+    got = events_of(spark, [json.dumps([{"event_type": "book", **m} for m in markets])])
+    assert [e["market_id"] for e in got] == ["pool", "pool", " ", None]
 
 
 def test_dead_letters(spark):
     # Made-up frames covering each kind of unusable input.
-    raws = ["PONG", "", "[]", '"subscribed"', '{"event_type":"heartbeat"}', '{"no_type":1}',
+    raws = ["PONG", "", "[]", '"subscribed"', '{"event_type":"tick_size_change"}', '{"no_type":1}',
             '{"event_type":"price_change","market":"m","changes":[]}', '[{"event_type":"book","asset_id":"a"}, 5]',
             '{"event_type":"last_trade_pr']
     dl = normalize.ingest_dead_letters(frames(spark, raws)).collect()
     got = sorted((r.frame_id, r.msg_pos, r.reject_reason) for r in dl)
     assert got == sorted([
         (0, None, "non-json frame"), (1, None, "non-json frame"), (3, 0, "unknown event_type=None"),
-        (4, 0, "unknown event_type=heartbeat"), (5, 0, "unknown event_type=None"),
+        (4, 0, "unknown event_type=tick_size_change"), (5, 0, "unknown event_type=None"),
         (6, 0, "unknown event_type=price_change"), (7, 1, "unknown event_type=None"),
         (8, None, "non-json frame"),
     ])
@@ -135,8 +158,7 @@ def test_whole_table_matches_row_by_row_rules(spark, data_dir, folder):
 
 
 def test_book_priced_at_highest_bid_on_request(spark):
-    book = {"event_type": "book", "market": "m", "asset_id": "a", "timestamp": "1900000000000",
-            "bids": [{"price": "0.11"}, {"price": "0.13"}, {"price": "x"}]}
-    msgs = normalize.with_events(normalize.split_frames(frames(spark, [json.dumps(book)])), best_bid="highest")
-    [ev] = normalize.normalize_messages(msgs).collect()
-    assert ev.price == 0.13
+    levels = [{"price": p} for p in ("0.05", "none", "0.31", "0.3")]
+    parsed = normalize.split_frames(frames(spark, [json.dumps({"event_type": "book", "buys": levels})]))
+    [event] = normalize.normalize_messages(normalize.with_events(parsed, best_bid="highest")).collect()
+    assert event.price == 0.31

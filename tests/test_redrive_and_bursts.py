@@ -16,12 +16,12 @@ from tickguard.sources.topic import land_in_order, replay_source
 from tickguard.sources.versions import read_version
 from tickguard.streaming import jobs
 
-AT = dt.datetime(2026, 6, 15, 13, 0)
+AT = dt.datetime(2031, 3, 2, 13, 0)
 
 
 # Made-up dead letters for the tests.
 def event(**changes):
-    good = {"source": "s", "event_type": "trade", "event_id": "abcdef", "event_ts": "2026-06-15T12:00:00+00:00",
+    good = {"source": "s", "event_type": "trade", "event_id": "abcdef", "event_ts": "2031-03-02T12:00:00+00:00",
             "market_id": "m", "asset_id": "a", "outcome": None, "price": 0.5, "size": 1, "side": "buy"}
     return {k: v for k, v in (good | changes).items() if v != "absent"}
 
@@ -75,7 +75,7 @@ def test_a_second_run_lands_only_new_letters(spark, scratch):
     assert landed() == (2, 1)
     letters(spark, [repeated, "not json"]).write.mode("append").partitionBy("rejected_date").parquet(zone)
     assert landed() == (3, 2)
-    assert read_zone(spark, layout.zone("valid"), VALID_SCHEMA).where("event_date = '2026-06-15' and price = 0.5").count() == 3
+    assert read_zone(spark, layout.zone("valid"), VALID_SCHEMA).where("event_date = '2031-03-02' and price = 0.5").count() == 3
 
 
 def test_history_leaves_out_unknown_volumes_and_flat_assets(spark):

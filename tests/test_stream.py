@@ -13,7 +13,7 @@ from tickguard.sources.lake import read_zone
 from tickguard.sources.topic import land_in_order, replay_source
 from tickguard.streaming import jobs
 
-T0 = dt.datetime(2026, 6, 15, 12, 0, 0)
+T0 = dt.datetime(2031, 3, 2, 12, 0, 0)
 
 
 # Made-up topic records for the tests.
@@ -48,7 +48,7 @@ def test_closed_windows_late_rows_and_restart(spark, scratch):
     write_batches(spark, src, [first])
     layout = run(spark, src, f"{scratch}/out")
     flagged = zone(spark, layout, "flagged", FLAGGED_SCHEMA).collect()
-    assert [(r.asset_id, str(r.window_start)) for r in flagged] == [("a", "2026-06-15 12:00:30")]
+    assert [(r.asset_id, str(r.window_start)) for r in flagged] == [("a", "2031-03-02 12:00:30")]
 
     write_batches(spark, src + "_more", [late])
     spark.read.parquet(src + "_more").coalesce(1).write.parquet(f"{src}/chunk=00001")
