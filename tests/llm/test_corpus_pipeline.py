@@ -30,3 +30,23 @@ def test_stages_decide_by_row(spark, scratch):
     assert sorted(stayed, key=key) == sorted(expected, key=key)
     assert docs.columns == ["doc_id", "text", "lang", "source"]
     assert {(r.doc_id, r.text) for r in docs.collect()} == set(expected)
+
+
+def test_extra_columns_pass_through_whatever_their_names(spark, scratch):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[i : i + 90]), "en", "a", i, f"copy {i}", -i, "row") for i in range(0, 300, 30)]
+    columns = "doc_id long, text string, lang string, source string, copies int, copy string, row_key int, document string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/stage-{number}")
+        docs = spark.read.parquet(f"{scratch}/stage-{number}")
+    assert docs.columns == [c.split()[0] for c in columns.split(", ")]
+    assert {tuple(r) for r in docs.collect()} <= set(rows) and docs.count() > len(rows)
+
+
+def test_pipeline_over_no_documents(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

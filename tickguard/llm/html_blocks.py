@@ -19,6 +19,7 @@ BLOCKS = set(
 #: Elements whose content is no markup; it ends with their end tag only.
 RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that never hold article text.
 DROPPED_TAGS = set("nav aside footer form menu dialog head noscript template svg math select button object audio video canvas datalist map".split())
 DROPPED_ROLES = set("navigation banner contentinfo complementary search alert dialog form menu menubar alertdialog".split())
@@ -33,6 +34,12 @@ OTHER_ARTICLES = set(
     "ad ads adslot advert adverts advertisement sponsor sponsored promo promotion comment comments discussion respond disqus replies"
     " related recommended widget".split()
 )
+#: Words that may stand beside one of the names in a class or id that is a name as a whole, as in "share-buttons" or "comments-section".
+#: Inside an article only whole names count, as ids of its headings and sections are often made from their text ("social-history").
+PART_NAMES = set(
+    "area bar block body box button buttons container content count form group icons inner item items label link links list outer panel post posts"
+    " row section slot title top bottom unit wrap wrapper".split()
+)
 ARTICLE_NAMES = set("article articlebody post entry story".split())
 
 
@@ -68,7 +75,12 @@ def _judge(tag: str, attributes: str, in_article: bool) -> tuple[int, bool, bool
     mark, dropped = {"article": 3, "main": 2}.get(tag, 0), tag in DROPPED_TAGS or tag == "header" and not in_article
     if "=" in attributes or "hidden" in attributes:
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()))
+        words = lambda text: set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", text).lower()))
+        given = f"{found.get('class', '')} {found.get('id', '') if not in_article or tag not in HEADINGS else ''}"
+        names = words(given)
+        if in_article:
+            whole = [name for name in map(words, given.split()) if name & DROPPED_NAMES and name <= DROPPED_NAMES | PART_NAMES]
+            names -= DROPPED_NAMES - set().union(*whole)
         role = found.get("role", "").lower()
         hidden = found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes)
         if tag not in ("html", "body"):

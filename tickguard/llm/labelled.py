@@ -18,5 +18,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
     """
     usable = labels.where(~held_out(F.col(id_col)) & F.col(label).isNotNull() & F.col(id_col).isNotNull())
     sample = usable.select(id_col, F.col(label).cast("int").alias("label")).orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
-    # The sample is bounded, so the texts need no shuffle.
-    return docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(sample), id_col).select("text", "label")
+    # The sample is bounded, so the texts need no shuffle. Of rows that repeat an id, one counts.
+    texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(sample), id_col)
+    return texts.groupBy(id_col).agg(F.min("text").alias("text"), F.max("label").alias("label")).select("text", "label")

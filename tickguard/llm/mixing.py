@@ -44,7 +44,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     # The first source that stays below its cap sets the level for itself and all after it.
     per = per.withColumn("level", left / open_weight)
-    level = F.min(F.when(F.col("level") * F.col("weight") < F.col("cap"), F.struct((F.col("cap") / F.col("weight")).alias("at"), "level"))).over(everyone)
+    per = per.withColumn("at", F.row_number().over(order))
+    level = F.min(F.when(F.col("level") * F.col("weight") < F.col("cap"), F.struct("at", "level"))).over(everyone)
     level = level["level"]
     return per.select("source", "source_size", F.coalesce(F.least("cap", level * F.col("weight")), "cap").alias("target"))
 

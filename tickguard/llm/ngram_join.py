@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def ngram_hashes(text: str | None, n: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def nodes(digests: pa.Array) -> pa.Array:
+    """The first 64 bits of each 128-bit digest."""
+    return pa.array(np.frombuffer(b"".join(digests.to_pylist()), np.int64)[::2])
+
+
 def band_of(size: int, percent: int) -> int:
     """Size bands grow by ``100 / percent``, so that partners lie in the same or the next band."""
     return int(math.log(size) / math.log(100 / percent) + 1e-9)
@@ -164,25 +170,35 @@ def similar_documents(
     folder = run_folder(spark, "ngram-join")
     source = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(F.col(text_col)).alias("text"))
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Size, digest and keys of each set. A set met before in the same task needs no keys again."""
-        filed, none = set(), np.zeros(0, np.int64)
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and digest of each set."""
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part, rows = batch[at : at + 256], []
-                for id_, text in zip(part["id"], part["text"]):
-                    hashes = ngram_hashes(text, words)
-                    content = xxhash.xxh3_128_digest(hashes.tobytes())
-                    new = len(hashes) > 0 and not pd.isna(id_) and content not in filed
-                    if new and len(filed) < REMEMBERED:
-                        filed.add(content)
-                    rows.append((len(hashes), content, signatures(hashes, percent).view(np.int64) if new else none))
-                yield pd.DataFrame({"id": part["id"].to_numpy()}).join(pd.DataFrame(rows, columns=["n", "content", "keys"], dtype=object))
+            sets = [ngram_hashes(text.as_py(), words) for text in batch.column("text")]
+            digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n": pa.array(map(len, sets), pa.int64()), "content": digests, "node": nodes(digests)})
 
-    source.mapInPandas(described, "id long, n long, content binary, keys array<long>").write.parquet(f"{folder}/sets")
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of each set. One met before in the same task needs none again."""
+        seen = set()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                keys, owners = [], []
+                for text in batch.column("text").slice(at, 256):
+                    hashes = ngram_hashes(text.as_py(), words)
+                    content = xxhash.xxh3_128_digest(hashes.tobytes())
+                    if len(hashes) and content not in seen:
+                        keys.append(signatures(hashes, percent).view(np.int64))
+                        owners.append(content)
+                        if len(seen) < REMEMBERED:
+                            seen.add(content)
+                if keys:
+                    node = np.repeat(nodes(pa.array(owners, pa.binary())).to_numpy(), [len(k) for k in keys])
+                    yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys), "node": node})
+
+    source.mapInArrow(described, "id long, n long, content binary, node long").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     usable = sets.where("n > 0 and id is not null")
-    usable.groupBy("content", "n").agg(F.min("id").alias("first"), F.max("id").alias("last")).write.parquet(f"{folder}/contents")
+    usable.groupBy("content", "n", "node").agg(F.min("id").alias("first"), F.max("id").alias("last")).write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     copies = usable.select("id", "content").join(contents.where("first < last"), "content").where("id > first").select("id", "first")
     copies.write.parquet(f"{folder}/copies")
@@ -201,15 +217,15 @@ def similar_documents(
             pairs = np.unique(np.stack([first, member], axis=1)[first != member], axis=0)
             yield pd.DataFrame(pairs, columns=["a", "b"])
 
-    # Sets are filed by content, so that copies need no join here, which would move all keys once more.
-    node = F.xxhash64("content").alias("node")
-    filed = usable.select(F.explode("keys").alias("key"), node)
-    together = filed.repartition("key").sortWithinPartitions("key", "node").mapInPandas(filed_together, "a long, b long")
+    # Sets are filed by content, so that copies need no join here. Keys are by far the most data of this join: they go from the texts
+    # straight into their one shuffle and are written nowhere else, at the price of cutting the texts into runs twice.
+    keys = source.where("id is not null").mapInArrow(filed, "key long, node long")
+    together = keys.repartition("key").sortWithinPartitions("key", "node").mapInPandas(filed_together, "a long, b long")
     families = connected_components(spark, together, f"{folder}/families")
 
     # A family larger than a block is split by size band and hash; blocks of bands that can hold partners meet.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
-    members = contents.select(F.col("first").alias("id"), band.alias("band"), node).join(families, "node").drop("node").distinct()
+    members = contents.select(F.col("first").alias("id"), band.alias("band"), "node").join(families, "node").drop("node").distinct()
     counts = members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("component").agg(F.sum("c").alias("all"), F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("c") / BLOCK).cast("int")))).alias("parts"))
     parts = lambda b: F.coalesce(F.element_at("parts", b), F.lit(0))

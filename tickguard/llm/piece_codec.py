@@ -24,13 +24,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickguard.llm.text import text_or_empty
+from tickguard.llm.text import id_text, text_or_empty
 from tickguard.llm.workers import ship_package
 
 SPACE = "▁"
 RUN = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Runs and pairs a worker remembers; beyond that it encodes new ones each time.
 REMEMBERED = 400_000
+#: Characters of the longest run that is remembered. In text without spaces, a run is a whole passage.
+SHORT = 40
 
 
 class PieceCodec:
@@ -137,7 +139,7 @@ class _Runs(dict):
         for piece in codec.split(run):
             ids += [codec.ids[piece]] if piece in codec.ids else [codec.byte_ids[b] for b in piece.encode()]
         packed = np.array(ids, "<u4").tobytes()
-        if len(self) < REMEMBERED:
+        if len(run) <= SHORT and len(self) < REMEMBERED:
             self[run] = packed
         return packed
 
@@ -173,7 +175,7 @@ def encode_texts(
                 out.insert(0, "id", part["id"].to_numpy())
                 yield out if with_ids else out.drop(columns="ids")
 
-    source = docs.select(F.col(id_col).alias("id"), text_or_empty(F.col(text_col)).alias("text"))
+    source = docs.select(id_text(id_col), text_or_empty(F.col(text_col)).alias("text"))
     ids = "ids array<int>, " if with_ids else ""
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, {ids}n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return source.mapInPandas(encoded, schema).withColumnRenamed("id", id_col)
+    found = source.mapInPandas(encoded, f"id string, {ids}n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return found.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)

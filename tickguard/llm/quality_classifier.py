@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickguard.llm.labelled import held_out, training_rows
-from tickguard.llm.text import text_or_empty
+from tickguard.llm.text import id_text, text_or_empty
 from tickguard.llm.workers import ship_package
 
 BUCKETS = 2048
@@ -131,6 +131,7 @@ def score_quality(
             yield batch.drop(columns="text").assign(score=score.astype(float), predicted=(score >= threshold).astype("i4"))
 
     row = [F.col(row_col).cast("long").alias("row")] if row_col else []
-    source = docs.select(F.col(id_col).alias("id"), *row, held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, {'row long, ' if row_col else ''}held_out boolean, score double, predicted int"
-    return source.mapInPandas(scored, schema).withColumnsRenamed({"id": id_col, "row": row_col or "row"})
+    source = docs.select(id_text(id_col), *row, held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
+    schema = f"id string, {'row long, ' if row_col else ''}held_out boolean, score double, predicted int"
+    found = source.mapInPandas(scored, schema).withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))
+    return found.withColumnsRenamed({"id": id_col, "row": row_col or "row"})

@@ -19,6 +19,11 @@ def text_or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def id_text(column: str) -> Column:
+    """The column as text named ``id``. In pandas, whole numbers beside a null would lose digits."""
+    return F.col(column).cast("string").alias("id")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only. ``lower`` does the same, faster, where all characters are ASCII."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickguard.llm.labelled import held_out, training_rows
-from tickguard.llm.text import let, text_or_empty, words
+from tickguard.llm.text import id_text, let, text_or_empty, words
 from tickguard.llm.workers import ship_package
 from tickguard.session import run_folder
 
@@ -213,6 +213,6 @@ def score_toxicity(
             score = 1 / (1 + np.exp(-np.clip(np.concatenate(parts) if parts else np.zeros(0), -30, 30)))
             yield pd.DataFrame({"id": batch["id"], "held_out": batch["held_out"], "score": score.astype(float), "predicted": (score >= threshold).astype("i4")})
 
-    source = docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, score double, predicted int"
-    return source.mapInPandas(scored, schema).withColumnRenamed("id", id_col)
+    source = docs.select(id_text(id_col), held_out(F.col(id_col)).alias("held_out"), text_or_empty(F.col(text_col)).alias("text"))
+    found = source.mapInPandas(scored, "id string, held_out boolean, score double, predicted int")
+    return found.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)

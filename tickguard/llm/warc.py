@@ -96,9 +96,8 @@ def write_warc(
             store.move(temporary, f"{path}/{files[-1][0]}")
 
         for batch in batches:
-            refers = batch["refers_to"].astype(object).where(batch["refers_to"].notna(), None)
-            for page_id, url, html, digest, first in zip(batch["id"], batch["url"], batch["html"], batch["digest"], refers):
-                packed = record(page_id, url if isinstance(url, str) else None, html.encode(), digest, None if first is None else int(first), stamp)
+            for page_id, url, html, digest, first in zip(*(batch[c] for c in ("id", "url", "html", "digest", "refers_to"))):
+                packed = record(page_id, url if isinstance(url, str) else None, html.encode(), digest, first if isinstance(first, str) else None, stamp)
                 if out is None or files[-1][2] + len(packed) > file_bytes:
                     if out is not None:
                         close()
@@ -114,7 +113,8 @@ def write_warc(
 
     store, path = open_folder(folder)
     store.create_dir(path, recursive=True)
-    ordered = records.repartitionByRange("id").sortWithinPartitions("id", "url")
+    # Ids become text after they are sorted: in pandas, whole numbers beside a null would lose digits.
+    ordered = records.repartitionByRange("id").sortWithinPartitions("id", "url").withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})
     ordered.mapInPandas(written, "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
