@@ -6,8 +6,8 @@ agree on more segments than there are spare. Each set is filed under the content
 fewer than ``MIN_TOKENS`` hashes say little and are skipped. A set with more such short segments than spare ones could
 lose a partner, so it pays for the dearer way too: half as many segments, each filed with every one-deletion
 neighbour, which finds partners that differ by one hash there. Sets filed together form families, and inside a family
-all similarities are counted exactly. Equal sets are joined beforehand, and a
-large family is spread over many tasks, block against block.
+all similarities are counted exactly. Equal sets are joined beforehand. A large
+family is first split by the rarest tokens of its sets; what is still large is spread over many tasks, block against block.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickguard.llm.components import connected_components
 from tickguard.llm.text import byte_words, text_or_empty
-from tickguard.llm.workers import ship_package
+from tickguard.llm.workers import ship_package, shuffles_freed
 from tickguard.session import run_folder
 
 MIN_TOKENS = 2
@@ -221,11 +221,41 @@ def similar_documents(
     # straight into their one shuffle and are written nowhere else, at the price of cutting the texts into runs twice.
     keys = source.where("id is not null").mapInArrow(filed, "key long, node long")
     together = keys.repartition("key").sortWithinPartitions("key", "node").mapInPandas(filed_together, "a long, b long")
-    families = connected_components(spark, together, f"{folder}/families")
+    with shuffles_freed(spark):
+        families = connected_components(spark, together, f"{folder}/families")
 
-    # A family larger than a block is split by size band and hash; blocks of bands that can hold partners meet.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
-    members = contents.select(F.col("first").alias("id"), band.alias("band"), "node").join(families, "node").drop("node").distinct()
+    members = contents.select(F.col("first").alias("id"), "n", band.alias("band"), "node").join(families, "node").drop("node").distinct()
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    # Texts that share a common passage can chain up to huge families of unlike sets. In those, sets stay together only if they share one
+    # of their rarest tokens: of a set's n tokens, partners hold all but n - ceil(percent * n), so one more than that many must meet one.
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                sets = [ngram_hashes(text.as_py(), words) for text in part.column("text")]
+                columns = {c: part.column(c).to_numpy().repeat([len(s) for s in sets]) for c in ("id", "component", "n")}
+                yield pa.RecordBatch.from_pydict(columns | {"token": np.concatenate(sets).view(np.int64)})
+
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("all"))
+    chained = members.join(sizes.where(F.col("all") > BLOCK), "component", "left_semi")
+    tokens = source.join(chained.select("id", "component", "n"), "id").mapInArrow(exploded, "id long, component long, n long, token long")
+    holders = F.count(F.lit(1)).over(Window.partitionBy("component", "token")).alias("holders")
+    shared = tokens.select("id", "n", F.xxhash64("component", "token").alias("key"), holders).where("holders > 1")
+    rarest = shared.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "key"))).alias("shared"))
+    # Tokens that no other set holds are the rarest of all and take the first places.
+    places = F.expr(f"n - ceil(n * {percent} / 100.0) + 1 - (n - size(shared))").cast("int")
+    meeting = rarest.where(places > 0).select(F.explode(F.slice("shared.key", F.lit(1), places)).alias("key"), F.col("id").alias("node"))
+    with shuffles_freed(spark):
+        near = meeting.repartition("key").sortWithinPartitions("key", "node").mapInPandas(filed_together, "a long, b long")
+        split = connected_components(spark, near, f"{folder}/split").select(F.col("node").alias("id"), F.xxhash64(F.lit("split"), "component").alias("component"))
+    members = members.join(sizes.where(F.col("all") <= BLOCK), "component", "left_semi").select("id", "band", "component").unionByName(
+        chained.select("id", "band").join(split, "id")
+    )
+
+    # A family that is still larger than a block is split by size band and hash; blocks of bands that can hold partners meet.
     counts = members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("component").agg(F.sum("c").alias("all"), F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("c") / BLOCK).cast("int")))).alias("parts"))
     parts = lambda b: F.coalesce(F.element_at("parts", b), F.lit(0))
@@ -260,7 +290,8 @@ def similar_documents(
         .applyInPandas(linked, "a long, b long")
     )
     pairs = similar.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    found = connected_components(spark, pairs, f"{folder}/components")
+    with shuffles_freed(spark):
+        found = connected_components(spark, pairs, f"{folder}/components")
     return sets.select("id", "n").join(found.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -1,9 +1,11 @@
-"""Makes this package importable in Spark's Python workers."""
+"""What operators ask of the session: this package in Spark's Python workers, and disk back after each write."""
 
 from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -25,3 +27,18 @@ def ship_package(spark: SparkSession) -> None:
             out.write(path, path.relative_to(package.parent))
     spark.sparkContext.addPyFile(str(archive))
     _shipped.add(spark.sparkContext.applicationId)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, the shuffle files of each query are removed as it ends, not when the driver's memory is next cleaned.
+
+    For operators that write every intermediate table: no shuffle serves a second query then.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
