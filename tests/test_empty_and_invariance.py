@@ -35,7 +35,7 @@ def test_job_runs_on_an_empty_deployment(spark, scratch, name):
     if name in ("ingest_summary", "live_health", "total_reject_rate", "agreement_rate", "mean_brier"):
         assert len(rows) == 1
     elif name in ("health_scorecard", "batch_cycle", "freshness", "topic_to_lake", "frames_to_lake",
-                  "row_accounting", "lake_to_marts", "data_tests"):
+                  "row_accounting", "lake_to_marts", "data_tests", "marts_to_dashboard"):
         assert rows
     elif name == "publish_marts":
         assert len(rows) == 5

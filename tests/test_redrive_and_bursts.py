@@ -11,7 +11,7 @@ from tests.events import T0
 from tickguard.operators import contract, redrive, windows
 from tickguard.plans.stream import run_volume_bursts
 from tickguard.schemas import BURSTS_SCHEMA, DLQ_SCHEMA, TOPIC_SCHEMA, VALID_SCHEMA, VOLUME_HISTORY_SCHEMA
-from tickguard.sources.lake import read_zone
+from tickguard.sources.lake import Lake, read_zone
 from tickguard.sources.topic import land_in_order, replay_source
 from tickguard.sources.versions import read_version
 from tickguard.streaming import jobs
@@ -96,11 +96,11 @@ def test_bursts_survive_a_restart(spark, data_dir, scratch):
     middle = topic.approxQuantile("record_id", [0.5], 0.0)[0]
     land_in_order(topic.where(F.col("record_id") < middle).coalesce(1), "record_id", f"{scratch}/topic", 2)
     source = replay_source(spark, f"{scratch}/topic", TOPIC_SCHEMA)
-    first = Counter(map(tuple, run_volume_bursts(spark, base, f"{scratch}/parts", source=source).collect()))
+    first = Counter(map(tuple, run_volume_bursts(Lake(spark, base), f"{scratch}/parts", source=source).collect()))
     # The second half lands after the first run has ended.
     topic.where(F.col("record_id") >= middle).coalesce(1).write.parquet(f"{scratch}/topic/chunk=00009")
-    resumed = Counter(map(tuple, run_volume_bursts(spark, base, f"{scratch}/parts", source=source).collect()))
-    whole = Counter(map(tuple, run_volume_bursts(spark, base, f"{scratch}/whole", source=source).collect()))
+    resumed = Counter(map(tuple, run_volume_bursts(Lake(spark, base), f"{scratch}/parts", source=source).collect()))
+    whole = Counter(map(tuple, run_volume_bursts(Lake(spark, base), f"{scratch}/whole", source=source).collect()))
     assert 0 < sum(first.values()) < sum(whole.values())
     assert resumed == whole and max(whole.values()) == 1
 

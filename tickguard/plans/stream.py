@@ -25,7 +25,7 @@ from tickguard.schemas import (
     WATERMARK_SECONDS,
 )
 from tickguard.session import run_folder
-from tickguard.sources.lake import read_zone
+from tickguard.sources.lake import Lake, read_zone
 from tickguard.sources.topic import landed_stream
 from tickguard.sources.versions import build_once
 from tickguard.streaming import jobs
@@ -68,12 +68,12 @@ def stream_flagged_sink(spark: SparkSession, base: str) -> DataFrame:
     return read_zone(spark, layout.zone("flagged"), FLAGGED_SCHEMA)
 
 
-def run_volume_bursts(spark: SparkSession, base: str, state: str, trigger: dict = jobs.REPLAY_TRIGGER, source: DataFrame | None = None) -> DataFrame:
+def run_volume_bursts(tables: Lake, state: str, trigger: dict = jobs.REPLAY_TRIGGER, source: DataFrame | None = None) -> DataFrame:
     """Flag volume bursts in the topic's windows; zone, checkpoint and volume history are kept below ``state``.
 
     A restart over the same ``state`` goes on where the last run stopped, with the history that one began with.
     """
-    tables = lake(spark, base)
+    spark = tables.spark
     history = build_once(spark, f"{state}/history", VOLUME_HISTORY_SCHEMA, lambda: windows.volume_history(bars(tables)))
     records = landed_stream(spark, tables.path("event_topic"), TOPIC_SCHEMA) if source is None else source
     jobs.await_all(spark, [jobs.start_burst_sink(records, history, f"{state}/bursts", f"{state}/checkpoint", trigger)])
@@ -82,7 +82,7 @@ def run_volume_bursts(spark: SparkSession, base: str, state: str, trigger: dict
 
 def stream_volume_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Closed windows with far more traded volume than the asset's history in the lake suggests."""
-    return run_volume_bursts(spark, base, run_folder(spark, "volume-bursts"))
+    return run_volume_bursts(lake(spark, base), run_folder(spark, "volume-bursts"))
 
 
 def redrive_dead_letters(spark: SparkSession, base: str) -> DataFrame:
