@@ -12,7 +12,7 @@ repaired as (
     select d.* replace (
                coalesce(price, try_cast(try_cast(d.raw_json as json) ->> '$.price' as double)) as price,
                coalesce(size, try_cast(try_cast(d.raw_json as json) ->> '$.size' as double)) as size,
-               coalesce(event_ts, l.rejected_at at time zone 'UTC') as event_ts),
+               coalesce(event_ts, l.rejected_at) as event_ts),
            l.raw_json as letter, l.reject_reason, l.rejected_at, (d.record_id % 1000)::int as record_pos
     from decoded d join letters l on d.record_id // 1000 = l.record_id
 ),
@@ -26,6 +26,6 @@ judged as (
     from repaired
 )
 select letter as raw_json, record_pos, reject_reason, rejected_at, new_reason,
-       case when new_reason is null then event_ts at time zone 'UTC' end as event_ts,
+       case when new_reason is null then event_ts end as event_ts,
        case when new_reason is null then price end as price, case when new_reason is null then size end as size
 from judged
