@@ -2,10 +2,11 @@
 
 Rules name a host and a path prefix. What they allow or block labels part of the
 urls; for all others the path template decides. Paths of a host form a tree by
-segment, digits shown as ``#``. From the root down, a node with many different
-children shares them as one wildcard, sibling branches whose block rates do not differ
-significantly are merged, and a template is rejected when the smoothed share of
-blocked urls under it is high. All of it runs on counts per host and path shape.
+segment, digits shown as ``#``. Going down from the root, a segment that leads to one
+path only is variable and becomes ``?``, and branches whose blocked shares are
+alike become one. A template is rejected when the smoothed share of blocked urls
+among its labelled ones is high, so urls that nothing labelled resembles are allowed.
+All of it runs on counts per host and path shape.
 """
 
 from __future__ import annotations
@@ -47,44 +48,62 @@ def longest_rule(rules: tuple[UrlRule, ...], value: str) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(getattr(r, value))) for r in ordered], F.lit(None).cast("string"))
 
 
-def path_templates(
-    shapes: DataFrame, depth: int, max_children: int, min_z: float, prior: float, reject_above: float
-) -> DataFrame:
-    """``template``, ``purity`` and ``rejected`` for each row of ``shapes`` (host, segments, blocked, labelled).
+def next_segment(tree: DataFrame, level: int, min_z: float) -> DataFrame:
+    """Rows of ``tree`` with segment number ``level`` added to their ``template``; ``done`` where that completes it.
+
+    Labelled branches of a node fall into two sides, mostly blocked and mostly allowed. Those whose blocked
+    share is within ``min_z`` standard errors of their side's are merged. A branch without labels stays by itself.
+    """
+    node = ["host", "template"]
+    tree = tree.drop("done").withColumn("segment", F.get("segments", F.lit(level)))
+    branches = tree.groupBy(*node, "segment").agg(
+        F.sum("blocked").alias("b"),
+        F.sum("labelled").alias("l"),
+        (F.count("shape") == 1).alias("one_shape"),
+        F.bool_or("several_paths").alias("several"),
+    )
+    variable = F.col("one_shape") & ~F.col("several") & ~F.contains("segment", F.lit("#"))
+    side = F.when(variable | (F.col("l") == 0), None).when(2 * F.col("b") > F.col("l"), "?blocked").otherwise("?allowed")
+    branches = branches.withColumns({"variable": variable, "side": side})
+    sides = branches.where("side is not null").groupBy(*node, "side").agg(
+        F.count("segment").alias("members"), ((F.sum("b") + 0.5) / (F.sum("l") + 1)).alias("share")
+    )
+    error = F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("l"))
+    alike = (F.col("members") > 1) & (F.abs(F.col("b") - F.col("share") * F.col("l")) <= min_z * error)
+    steps = branches.join(sides, [*node, "side"], "left").select(
+        *node, "segment", "variable", "one_shape", F.when(F.col("variable"), "?").when(alike, F.col("side")).otherwise(F.col("segment")).alias("step")
+    )
+    below = F.slice("segments", F.lit(level + 2), F.size("segments"))
+    rest = F.when(F.col("one_shape") & ~F.col("variable"), below).otherwise(F.array().cast("array<string>"))
+    return tree.join(steps, [*node, "segment"]).select(
+        "host",
+        "shape",
+        "segments",
+        "several_paths",
+        "blocked",
+        "labelled",
+        F.concat("template", F.lit("/"), F.array_join(F.concat(F.array("step"), rest), "/")).alias("template"),
+        (F.col("one_shape") | (F.size("segments") == level + 1)).alias("done"),
+    )
+
+
+def path_templates(spark: SparkSession, shapes: DataFrame, folder: str, min_z: float, prior: float, reject_above: float) -> DataFrame:
+    """``template``, ``purity`` and ``rejected`` for each row of ``shapes`` (host, shape, several_paths, blocked, labelled).
 
-    Level by level, a node's evidence is its own counts plus ``prior`` urls at
-    its parent's rate; a branch that does not differ from all its siblings together by
-    ``min_z`` standard errors takes their pooled rate. Segments below ``depth`` share their ancestor's template.
+    Each level of the tree is written below ``folder`` and read back, so plans stay small however deep paths go.
+    Levels end where no two shapes share a branch. ``purity`` counts ``prior`` more urls, half of them blocked.
     """
-    total = shapes.agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).first()
-    base_rate = ((total.blocked or 0) + 1) / ((total.labelled or 0) + 2)
-    tree = shapes.withColumn("template", F.lit("")).withColumn("rate", F.lit(base_rate))
-    for level in range(depth + 1):
-        parent = ["host", "template"]
-        segment = F.lit("") if level == 0 else F.coalesce(F.get("segments", F.lit(level - 1)), F.lit(""))
-        children = tree.withColumn("segment", segment).groupBy(*parent, "segment").agg(
-            F.sum("blocked").alias("b"), F.sum("labelled").alias("l"), F.first("rate").alias("above")
-        )
-        nodes = children.groupBy(*parent).agg(F.count("segment").alias("children"), F.sum("b").alias("all_b"), F.sum("l").alias("all_l"))
-        pooled = (F.col("all_b") + prior * F.col("above")) / (F.col("all_l") + prior)
-        own = (F.col("b") + prior * F.col("above")) / (F.col("l") + prior)
-        error = F.sqrt(pooled * (1 - pooled) / (F.col("l") + 1))
-        apart = (F.abs(own - pooled) > min_z * error) & (F.col("l") > 0)
-        wild = F.col("children") > max_children
-        verdicts = children.join(nodes, parent).select(
-            *parent,
-            "segment",
-            F.when(F.col("segment") == "", "").when(wild, "/*").otherwise(F.concat(F.lit("/"), "segment")).alias("step"),
-            F.when(~wild & apart, own).otherwise(pooled).alias("next_rate"),
-        )
-        tree = (
-            tree.withColumn("segment", segment)
-            .join(verdicts, [*parent, "segment"])
-            .withColumn("template", F.concat("template", "step"))
-            .withColumn("rate", F.col("next_rate"))
-            .drop("segment", "step", "next_rate")
-        )
-    return tree.select("host", "shape", "template", F.col("rate").alias("purity"), (F.col("rate") > reject_above).alias("rejected"))
+    segments = F.filter(F.split("shape", "/"), lambda s: s != "")
+    tree = shapes.withColumns({"segments": segments, "template": F.lit("")}).withColumn("done", F.size("segments") == 0)
+    levels = [f"{folder}/level-0"]
+    tree.write.parquet(levels[0])
+    while not (growing := spark.read.parquet(levels[-1]).where("not done")).isEmpty():
+        levels.append(f"{folder}/level-{len(levels)}")
+        next_segment(growing, len(levels) - 2, min_z).write.parquet(levels[-1])
+    paths = spark.read.parquet(*levels).where("done").select("host", "shape", "template", "blocked", "labelled")
+    purity = (F.sum("blocked") + prior / 2) / (F.sum("labelled") + prior)
+    judged = paths.groupBy("host", "template").agg(purity.alias("purity")).withColumn("rejected", F.col("purity") > reject_above)
+    return paths.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
 def url_filter(
@@ -93,8 +112,6 @@ def url_filter(
     rules: tuple[UrlRule, ...],
     id_col: str = "page_id",
     url_col: str = "url",
-    depth: int = 3,
-    max_children: int = 50,
     min_z: float = 3.0,
     prior: float = 10.0,
     reject_above: float = 0.8,
@@ -102,8 +119,8 @@ def url_filter(
     """One row per row of ``pages``: id, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     ``verdict`` is ``allow`` or ``block``, by the longest fitting rule or else by the
-    template. Urls without a host share one template of the empty host, as
-    does a table whose rules label nothing; such templates are allowed. Other columns are not read.
+    template. Urls without a host share one template of the empty host. Where rules
+    label nothing, all is allowed. Repeated rows are judged alike. Other columns are not read.
     """
     folder = run_folder(spark, "url-filter")
     host, path = host_and_path(F.col(url_col).cast("string"))
@@ -112,10 +129,11 @@ def url_filter(
     urls = urls.withColumn("shape", F.regexp_replace("path", "[0-9]+", "#"))
 
     shapes = urls.groupBy("host", "shape").agg(
-        F.count(F.when(F.col("stated") == "block", 1)).alias("blocked"), F.count("stated").alias("labelled")
+        (F.min("path") < F.max("path")).alias("several_paths"),
+        F.count(F.when(F.col("stated") == "block", 1)).alias("blocked"),
+        F.count("stated").alias("labelled"),
     )
-    shapes.withColumn("segments", F.filter(F.split("shape", "/"), lambda s: s != "")).write.parquet(f"{folder}/shapes")
-    templates = path_templates(spark.read.parquet(f"{folder}/shapes"), depth, max_children, min_z, prior, reject_above)
+    templates = path_templates(spark, shapes, folder, min_z, prior, reject_above)
     return urls.join(templates, ["host", "shape"], "left").select(
         F.col("id").alias(id_col),
         "host",
