@@ -94,10 +94,12 @@ def decode_events(records: DataFrame, value_col: str = "record_value", keep=("re
     # record breaks the array or changes its length.
     parsed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(",null]")), _PARSED)
     fields = {"event_ts": _event_time} | dict.fromkeys(_NUMBERS, _unquoted_number)
+    decoded = F.struct(*[fields.get(c, _scalar_text)(c).alias(c) for c in EVENT_COLUMNS])
+    # The fields leave through a generator, as later filters and projections would otherwise each repeat the parsing.
     return (
         records.select(*keep, F.col(value_col).alias("raw_json"), parsed.alias("_events"))
         .select(*keep, "raw_json", F.when(F.size("_events") == 2, F.get("_events", F.lit(0))).alias("_event"))
-        .select(*keep, "raw_json", *[fields.get(c, _scalar_text)(c).alias(c) for c in EVENT_COLUMNS])
+        .select(*keep, "raw_json", F.inline(F.array(decoded)))
     )
 
 
